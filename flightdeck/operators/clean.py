@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import parse_flight_date
@@ -42,18 +42,20 @@ def dedup_flights(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Keep one row per flight key.
 
     Among rows sharing a key, the survivor is the first when the remaining
-    columns are compared in record order, ascending, with NULLs last.  The
-    choice is written as a ``min`` over a struct, so Spark combines copies
-    inside each map task before the shuffle: a key repeated in a third of
-    all rows still sends one row per task across the network.
+    columns are compared in record order, ascending, with NULLs last.
+
+    Exact copies are removed first with a hash aggregation, which Spark
+    combines inside each map task before the shuffle, so a group of copies
+    holding a third of all rows still crosses the network as one row per
+    task.  What remains per key are the distinct versions of a flight, which
+    a window ranks.
     """
     keys = FLIGHT_KEY if keys is None else keys
     rest = [c for c in df.columns if c not in keys]
-    order = F.struct(*[
-        F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in rest
-    ])
-    best = df.groupBy(*keys).agg(F.min(order).alias("_best"))
-    return best.select(*keys, *[F.col("_best")[c]["value"].alias(c) for c in rest]).select(*df.columns)
+    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
+    distinct_rows = df.dropDuplicates()
+    return (distinct_rows.withColumn("_version", F.row_number().over(order))
+            .where(F.col("_version") == 1).drop("_version"))
 
 
 def clean_flights(df: DataFrame, required: list[str] | None = None) -> DataFrame:
@@ -63,7 +65,10 @@ def clean_flights(df: DataFrame, required: list[str] | None = None) -> DataFrame
     are kept, since completeness is tested on the text itself.
     """
     cols = [c for c in FLIGHT_COLUMNS if c in df.columns]
-    return dedup_flights(drop_incomplete(normalize_types(df.select(*cols)), required))
+    typed = drop_incomplete(normalize_types(df.select(*cols)), required)
+    # flight_date is a function of the date text, so grouping on it too changes
+    # nothing but lets date filters move below the deduplication.
+    return dedup_flights(typed, [*FLIGHT_KEY, "flight_date"])
 
 
 def fill_model_inputs(df: DataFrame) -> DataFrame:
