@@ -135,3 +135,16 @@ def csv_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = messages.message_stream(spark, message_log_folder(spark, data_dir))
     archive.csv_archive(stream, os.path.join(root, "archive"), os.path.join(root, "checkpoint"))
     return archive.read_archive(spark, os.path.join(root, "archive"))
+
+
+def lake_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the whole message log into a fresh lake and return the lake's flight rows."""
+    root = job_dir(spark, "lake_ingest")
+    stream = messages.message_stream(spark, message_log_folder(spark, data_dir))
+    lake.lake_ingest(stream, os.path.join(root, "lake"), os.path.join(root, "checkpoint"))
+    return spark.read.parquet(os.path.join(root, "lake"))
+
+
+def decode_flight_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the log decoded into flight columns, malformed ones as all-NULL rows."""
+    return messages.decode_messages(read_table(spark, data_dir, MESSAGE_TABLE))

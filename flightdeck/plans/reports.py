@@ -22,6 +22,11 @@ def clean_report_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_flights(read_flights(spark, data_dir))
 
 
+def clean_flights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean flights every daily report counts."""
+    return clean_report_flights(spark, data_dir)
+
+
 def daily_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.daily_stats(clean_report_flights(spark, data_dir))
 
@@ -103,6 +108,8 @@ _MEASURES_SQL = """
 _RAW_MEASURES = _MEASURES_SQL.format(fill="", close=")")
 _FILLED_MEASURES = _MEASURES_SQL.format(fill="coalesce", close=", 0)")
 
+CLEAN_FLIGHTS_REPORT_SQL = CLEAN_FLIGHTS_SQL
+
 DAILY_STATS_SQL = f"""
 WITH clean_flights AS ({CLEAN_FLIGHTS_SQL})
 SELECT flight_date, {_RAW_MEASURES},
@@ -114,19 +121,25 @@ SELECT flight_date, {_RAW_MEASURES},
 FROM clean_flights GROUP BY flight_date
 """
 
-AIRLINE_DAILY_STATS_SQL = f"""
+AIRLINE_CLEAN_FLIGHTS_REPORT_SQL = CLEAN_FLIGHTS_SQL
+
+DAILY_STATS_SQL = f"""
 WITH clean_flights AS ({CLEAN_FLIGHTS_SQL})
 SELECT flight_date, op_unique_carrier, {_RAW_MEASURES}
 FROM clean_flights GROUP BY flight_date, op_unique_carrier
 """
 
-ORIGIN_DAILY_STATS_SQL = f"""
+ORIGIN_CLEAN_FLIGHTS_REPORT_SQL = CLEAN_FLIGHTS_SQL
+
+DAILY_STATS_SQL = f"""
 WITH clean_flights AS ({CLEAN_FLIGHTS_SQL})
 SELECT flight_date, origin, {_FILLED_MEASURES}
 FROM clean_flights GROUP BY flight_date, origin
 """
 
-DEST_DAILY_STATS_SQL = f"""
+DEST_CLEAN_FLIGHTS_REPORT_SQL = CLEAN_FLIGHTS_SQL
+
+DAILY_STATS_SQL = f"""
 WITH clean_flights AS ({CLEAN_FLIGHTS_SQL})
 SELECT flight_date, dest, {_FILLED_MEASURES}
 FROM clean_flights GROUP BY flight_date, dest
