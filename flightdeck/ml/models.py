@@ -36,8 +36,10 @@ MODEL_SEED = 42
 
 
 def decision_tree(max_depth: int = 16, min_info_gain: float = 0.0) -> DecisionTreeClassifier:
+    # Node-id caching and a larger histogram budget only speed up deep trees; the model is unchanged.
     return DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=max_depth,
-                                  minInfoGain=min_info_gain, maxBins=32, impurity="gini", seed=MODEL_SEED)
+                                  minInfoGain=min_info_gain, maxBins=32, impurity="gini", seed=MODEL_SEED,
+                                  maxMemoryInMB=1024, cacheNodeIds=True)
 
 
 def logistic_regression() -> LogisticRegression:
@@ -59,6 +61,27 @@ def tree_pipeline(max_depth: int = 16, min_info_gain: float = 0.0) -> Pipeline:
     return Pipeline(stages=[*feature_pipeline().getStages(), decision_tree(max_depth, min_info_gain)])
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a training set over at least as many partitions as the cluster has cores, and cache it.
+
+    Iterative learners scan their input once per tree level or iteration;
+    an input read from a few large files would otherwise keep most cores idle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df.cache()
+
+
+def fit_tree_model(train: DataFrame, max_depth: int = 16, min_info_gain: float = 0.0) -> PipelineModel:
+    """The deployed pipeline (features, then the tree) fitted on training rows."""
+    features = feature_pipeline().fit(train)
+    assembled = balanced(features.transform(train).select("features", "label"))
+    tree = decision_tree(max_depth, min_info_gain).fit(assembled)
+    assembled.unpersist()
+    return PipelineModel(stages=[*features.stages, tree])
+
+
 def prediction_rows(scored: DataFrame) -> DataFrame:
     """flight_id, label, integer prediction and probabilities of a scored frame."""
     probs = F.col("probability")
@@ -86,7 +109,7 @@ class FittedFamily:
 def fit_family(family: str, train: DataFrame, features=None, boosting_rounds: int = 100) -> FittedFamily:
     """Fit one model family on training rows (features are built from ``train`` when not given)."""
     features = features or feature_pipeline().fit(train)
-    assembled = features.transform(train).select("features", "label")
+    assembled = balanced(features.transform(train).select("features", "label"))
     if family == "boosted_trees":
         model = fit_softmax_boosting(assembled, rounds=boosting_rounds, max_depth=6, learning_rate=0.3)
     else:
@@ -97,6 +120,7 @@ def fit_family(family: str, train: DataFrame, features=None, boosting_rounds: in
             "naive_bayes": naive_bayes,
         }[family]()
         model = estimator.fit(assembled)
+    assembled.unpersist()
     return FittedFamily(family, features, model)
 
 
@@ -147,7 +171,7 @@ def load_model(path: str) -> PipelineModel:
 def reload_check(flights: DataFrame, model_dir: str) -> DataFrame:
     """Fit the deployed tree, save it with overwrite, load it back and score the test rows with both."""
     train, test = split_rows(flights)
-    model = tree_pipeline().fit(train)
+    model = fit_tree_model(train)
     save_model(model, model_dir)
     loaded = load_model(model_dir)
     first = model.transform(test).select(
@@ -170,7 +194,7 @@ def training_run(flights: DataFrame, model_dir: str, max_depth: int = 16, min_in
     rows = training_rows(flights)
     marked = with_split(rows, test_ratio, seed).cache()
     train = marked.where(F.col("split") == "train").drop("split")
-    model = tree_pipeline(max_depth, min_info_gain).fit(train)
+    model = fit_tree_model(train, max_depth, min_info_gain)
     save_model(model, os.path.join(model_dir, "model"))
     scored = model.transform(marked).select(
         F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("prediction"), "split")

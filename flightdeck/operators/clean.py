@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import parse_flight_date
@@ -22,9 +22,9 @@ def normalize_types(df: DataFrame) -> DataFrame:
     })
 
 
-def _present(df: DataFrame, name: str) -> Column:
+def _present(types: dict[str, str], name: str) -> Column:
     c = F.col(name)
-    if dict(df.dtypes)[name] in ("double", "float"):
+    if types[name] in ("double", "float"):
         return c.isNotNull() & ~F.isnan(c)
     return c.isNotNull()
 
@@ -32,9 +32,10 @@ def _present(df: DataFrame, name: str) -> Column:
 def drop_incomplete(df: DataFrame, required: list[str] | None = None) -> DataFrame:
     """Drop rows with NULL (or NaN, for floating columns) in any required field."""
     required = REQUIRED_FIELDS if required is None else required
+    types = dict(df.dtypes)
     cond = F.lit(True)
     for name in required:
-        cond = cond & _present(df, name)
+        cond = cond & _present(types, name)
     return df.where(cond)
 
 
@@ -44,18 +45,18 @@ def dedup_flights(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     Among rows sharing a key, the survivor is the first when the remaining
     columns are compared in record order, ascending, with NULLs last.
 
-    Exact copies are removed first with a hash aggregation, which Spark
-    combines inside each map task before the shuffle, so a group of copies
-    holding a third of all rows still crosses the network as one row per
-    task.  What remains per key are the distinct versions of a flight, which
-    a window ranks.
+    Written as ``row_number() == 1`` over the key, which Spark plans as a
+    partial group limit inside each map task before the shuffle: a key
+    repeated in a third of all rows still sends one row per task across
+    the network, and the final limit runs per key after it.
     """
     keys = FLIGHT_KEY if keys is None else keys
     rest = [c for c in df.columns if c not in keys]
-    order = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in rest])
-    distinct_rows = df.dropDuplicates()
-    return (distinct_rows.withColumn("_version", F.row_number().over(order))
-            .where(F.col("_version") == 1).drop("_version"))
+    version = F.expr(
+        f"row_number() OVER (PARTITION BY {', '.join(f'`{k}`' for k in keys)} "
+        f"ORDER BY {', '.join(f'`{c}` ASC NULLS LAST' for c in rest)})"
+    )
+    return df.withColumn("_version", version).where(F.col("_version") == 1).drop("_version")
 
 
 def clean_flights(df: DataFrame, required: list[str] | None = None) -> DataFrame:
@@ -64,7 +65,8 @@ def clean_flights(df: DataFrame, required: list[str] | None = None) -> DataFrame
     ``flight_date`` is NULL where the date text does not parse; such rows
     are kept, since completeness is tested on the text itself.
     """
-    cols = [c for c in FLIGHT_COLUMNS if c in df.columns]
+    present = set(df.columns)
+    cols = [c for c in FLIGHT_COLUMNS if c in present]
     typed = drop_incomplete(normalize_types(df.select(*cols)), required)
     # flight_date is a function of the date text, so grouping on it too changes
     # nothing but lets date filters move below the deduplication.

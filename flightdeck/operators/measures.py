@@ -43,6 +43,10 @@ def _count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
 
+def _count_if_sql(cond: str) -> str:
+    return f"CAST(sum(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT)"
+
+
 def measure_columns(causes_zero_filled: bool) -> list[Column]:
     """Aggregate expressions for the 14 measures over flight rows.
 
@@ -51,26 +55,26 @@ def measure_columns(causes_zero_filled: bool) -> list[Column]:
     negative.  A cause total is NULL when all its values are NULL, unless
     ``causes_zero_filled``.
     """
-    delayed = _count_if(F.col("arr_delay") > 0)
-    cancelled = _count_if(F.col("cancellation_code").isNotNull())
-    cols = [
-        F.count(F.lit(1)).alias("total_flights"),
-        delayed.alias("delayed_flights"),
-        cancelled.alias("cancelled_flights"),
-        (F.count(F.lit(1)) - delayed - cancelled).alias("on_time_flights"),
+    delayed = _count_if_sql("arr_delay > 0")
+    cancelled = _count_if_sql("cancellation_code IS NOT NULL")
+    exprs = [
+        "count(1) AS total_flights",
+        f"{delayed} AS delayed_flights",
+        f"{cancelled} AS cancelled_flights",
+        f"count(1) - {delayed} - {cancelled} AS on_time_flights",
     ]
-    cols += [_count_if(F.col("cancellation_code") == code).alias(name) for code, name in CANCEL_CODES]
+    exprs += [f"{_count_if_sql(f'cancellation_code = {code!r}')} AS {name}" for code, name in CANCEL_CODES]
     for cause, name in CAUSE_TOTALS:
-        total = F.sum(F.col(cause))
-        cols.append((F.coalesce(total, F.lit(0.0)) if causes_zero_filled else total).alias(name))
-    all_causes = sum((F.coalesce(F.col(c), F.lit(0.0)) for c, _ in CAUSE_TOTALS), F.lit(0.0))
-    cols.append(F.coalesce(F.sum(all_causes), F.lit(0.0)).alias("all_delay_total_minutes"))
-    return cols
+        total = f"sum({cause})"
+        exprs.append(f"{f'coalesce({total}, 0D)' if causes_zero_filled else total} AS {name}")
+    all_causes = " + ".join(f"coalesce({c}, 0D)" for c, _ in CAUSE_TOTALS)
+    exprs.append(f"coalesce(sum({all_causes}), 0D) AS all_delay_total_minutes")
+    return [F.expr(e) for e in exprs]
 
 
 def cause_flight_columns() -> list[Column]:
     """Counts of flights with positive minutes for each cause."""
-    return [_count_if(F.col(c) > 0).alias(f"{c}_flights") for c in CAUSE_COLUMNS]
+    return [F.expr(f"{_count_if_sql(f'{c} > 0')} AS {c}_flights") for c in CAUSE_COLUMNS]
 
 
 def daily_stats(flights: DataFrame) -> DataFrame:

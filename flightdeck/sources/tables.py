@@ -26,9 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The on-time records, cast to the canonical record types."""
-    df = read_table(spark, data_dir, FLIGHT_TABLE)
+    return as_flight_record(read_table(spark, data_dir, FLIGHT_TABLE))
+
+
+def as_flight_record(df: DataFrame) -> DataFrame:
+    """The 62 canonical columns in record order; casts only where a type differs, NULL where absent."""
+    have = {f.name: f.dataType for f in df.schema.fields}
+    if [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in FLIGHT_SCHEMA.fields]:
+        return df
     return df.select(*[
-        (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f.name) if have.get(f.name) == f.dataType
+         else F.col(f.name).cast(f.dataType) if f.name in have
+         else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in FLIGHT_SCHEMA.fields
     ])
 
