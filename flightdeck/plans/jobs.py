@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,10 @@ def refresh_reports(flights: DataFrame, target: str, staging: str) -> DataFrame:
     published = {}
     failures = {}
     if not clean.isEmpty():
-        all_reports(clean).write.mode("overwrite").parquet(staging)
-        combined = spark.read.parquet(staging)
+        # A folder of this run's own under the staging area, never an existing one.
+        run_staging = os.path.join(staging, uuid.uuid4().hex)
+        all_reports(clean).write.mode("errorifexists").parquet(run_staging)
+        combined = spark.read.parquet(run_staging)
         for name in REPORTS:
             try:
                 serving.publish_table(split_report(combined, name), target, name, "overwrite")
