@@ -34,3 +34,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The archive read back with its header and the reduced types."""
     return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(REDUCED_SCHEMA)
             .option("enforceSchema", "false").csv(path))
+
+
+def csv_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+    """A stream of headed flight CSV files in the reduced record, ``files_per_trigger`` files per batch."""
+    return (spark.readStream.schema(REDUCED_SCHEMA).options(**CSV_OPTIONS)
+            .option("maxFilesPerTrigger", files_per_trigger).csv(folder))

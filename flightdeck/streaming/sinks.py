@@ -68,3 +68,18 @@ def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
 def read_appended(spark: SparkSession, target: str) -> DataFrame:
     """All rows of an appended table, without the batch id."""
     return spark.read.parquet(target).drop("batch_id")
+
+
+def preview_sink(stream: DataFrame, mode: str = "append", rows: int = 20, sink: str = "console",
+                 name: str | None = None) -> StreamingQuery:
+    """Show a stream's output in append, complete or update mode.
+
+    ``sink="console"`` prints each micro-batch; ``sink="memory"`` keeps the
+    output in an in-memory table named ``name`` for inspection.
+    """
+    w = stream.writeStream.outputMode(mode).format(sink)
+    if sink == "console":
+        w = w.option("numRows", rows).option("truncate", "false")
+    if name:
+        w = w.queryName(name)
+    return w.start()

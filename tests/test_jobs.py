@@ -131,3 +131,27 @@ def test_csv_archive_round_trips_and_appends_only_new(spark, tiny_dir, tmp_path)
     assert back.count() == src.count()
     assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
     assert set(first_files) <= set(f for f in os.listdir(path) if f.endswith(".csv"))
+
+
+def test_csv_scan_reads_headed_files(spark, tiny_dir, tmp_path):
+    from flightdeck.sources.tables import csv_scan
+
+    flights = read_flights(spark, tiny_dir)
+    upper = flights.select(*[F.col(c).alias(c.upper()) for c in flights.columns])
+    upper.write.options(header=True, quote='"', escape='"').csv(str(tmp_path / "csv"))
+    back = csv_scan(spark, str(tmp_path / "csv"))
+    assert back.columns == flights.columns
+    assert back.count() == flights.count()
+    assert back.where(F.col("origin_city_name").contains(",")).count() == \
+        flights.where(F.col("origin_city_name").contains(",")).count()
+
+
+def test_csv_stream_reads_the_archive_format(spark, tiny_dir, tmp_path):
+    from flightdeck.streaming.sinks import preview_sink
+
+    src = spark.read.parquet(f"{tiny_dir}/flight_messages.parquet")
+    archive.reduced_rows(src).write.options(**archive.CSV_OPTIONS).csv(str(tmp_path / "csv"))
+    q = preview_sink(archive.csv_stream(spark, str(tmp_path / "csv"), 1), sink="memory", name="csv_preview")
+    q.processAllAvailable()
+    q.stop()
+    assert spark.table("csv_preview").count() == src.count()

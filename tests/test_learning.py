@@ -135,3 +135,13 @@ def test_metrics_on_made_up_predictions(spark):
     assert abs(f1.accuracy - 0.5) < 1e-12 and abs(f1.f1_macro - 0.5) < 1e-12
     cm = [tuple(r) for r in metrics.confusion_matrix(scored).collect()]
     assert cm == [(0, 1, 1, 0), (1, 0, 1, 1), (2, 1, 0, 1)]
+
+
+def test_accuracy_agrees_with_mllib_evaluator(spark, tiny_dir):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    out = models.family_predictions(spark.read.parquet(f"{tiny_dir}/flight_legs.parquet"), "naive_bayes")
+    mine = metrics.accuracy(out).first().accuracy
+    theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(
+        out.select(F.col("label").cast("double"), F.col("prediction").cast("double")))
+    assert abs(mine - theirs) < 1e-12
