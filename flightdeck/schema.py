@@ -3,9 +3,8 @@
 * The canonical record: 62 nullable fields in the order of the on-time
   export, lower-case names, as stored in the lake and in ``flight_legs``.
 * The wire record: the same fields with upper-case names inside a JSON
-  message.  Every number is declared ``double`` on the wire because the
-  producers write integer fields with gaps as ``905.0``; decoding casts
-  them back to the canonical type.
+  message.  Producers write integer fields with gaps as ``905.0``, so
+  decoding reads every number as double and casts it back.
 * The reduced record: 56 fields, without the cancellation code and the
   five delay causes, with actual clock times and flags typed ``double``.
 """
@@ -122,14 +121,3 @@ def struct_of(fields: list[tuple[str, str]]) -> T.StructType:
 FLIGHT_SCHEMA = struct_of(FLIGHT_FIELDS)
 REDUCED_SCHEMA = struct_of(REDUCED_FIELDS)
 
-
-def wire_schema() -> T.StructType:
-    """Schema used to read a JSON message: upper-case names, numbers as double."""
-    fields = []
-    for name, kind in FLIGHT_FIELDS:
-        wire_kind = T.StringType() if kind == STRING else T.DoubleType()
-        if name == "div_airport_landings":
-            fields.extend(T.StructField(alias, T.DoubleType(), True) for alias in DIVERSION_WIRE_ALIASES)
-        else:
-            fields.append(T.StructField(name.upper(), wire_kind, True))
-    return T.StructType(fields)

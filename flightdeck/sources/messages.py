@@ -7,14 +7,12 @@ they serve a batch table, a file stream and a Kafka stream alike.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flightdeck.functions.keys import flight_id
-from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS, FLIGHT_SCHEMA
+from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS
 
 # Columns of a message log, as a broker or its file export holds them.
 MESSAGE_SCHEMA = T.StructType([
@@ -124,11 +122,3 @@ def write_messages(encoded: DataFrame, folder: str) -> None:
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("key string, value string").json(folder)
-
-
-def message_folder(root: str, name: str) -> str:
-    return os.path.join(root, name)
-
-
-__all__ = ["FLIGHT_SCHEMA", "MESSAGE_SCHEMA", "decode_messages", "encode_messages", "flight_columns",
-           "message_stream", "kafka_message_stream", "write_message_log", "write_messages", "read_messages"]
