@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.operators import measures
 from flightdeck.operators.clean import clean_flights
-from flightdeck.session import job_dir, shared_root
+from flightdeck.session import job_dir, path_exists, shared_root
 from flightdeck.sources import lake, messages, serving
 from flightdeck.sources.tables import MESSAGE_TABLE, read_flights, read_table
 
@@ -104,10 +104,17 @@ def _stable_dir(spark: SparkSession, kind: str, data_dir: str) -> str:
 
 
 def message_log_folder(spark: SparkSession, data_dir: str) -> str:
-    """The message table of ``data_dir`` exported once as an ordered log a stream can read."""
+    """The message table of ``data_dir`` exported once as an ordered log a stream can read.
+
+    A complete export is reused; an interrupted one is left alone and a
+    fresh folder is written instead.
+    """
     folder = _stable_dir(spark, "message_log", data_dir)
-    if not os.path.exists(os.path.join(folder, "_SUCCESS")):
-        messages.write_message_log(read_table(spark, data_dir, MESSAGE_TABLE), folder)
+    if path_exists(spark, os.path.join(folder, "_SUCCESS")):
+        return folder
+    if path_exists(spark, folder):
+        folder = os.path.join(folder, f"retry-{uuid.uuid4().hex}")
+    messages.write_message_log(read_table(spark, data_dir, MESSAGE_TABLE), folder)
     return folder
 
 

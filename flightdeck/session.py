@@ -43,3 +43,14 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     """A folder for one run of job ``name`` under the shared root (a new one when ``fresh``)."""
     suffix = uuid.uuid4().hex[:12] if fresh else "current"
     return os.path.join(shared_root(spark), "flightdeck", name, suffix)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system ``path`` names."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        spark.read.text(path)
+        return True
+    except AnalysisException:
+        return False
