@@ -13,6 +13,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
+
+from flightdeck.session import path_exists
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -57,17 +60,32 @@ def upsert_stream(stream: DataFrame, target: str, checkpoint: str, mode: str = "
     return run_foreach_batch(stream, checkpoint, writer or batch_folder_writer(target), mode, available_now)
 
 
-def read_latest(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """Newest row per key across the batch folders of an upserted table."""
-    df = spark.read.parquet(target)
+def _batches(spark: SparkSession, target: str, schema: StructType | None) -> DataFrame:
+    if schema is not None and not path_exists(spark, target):
+        # No micro-batch had rows, so nothing was written.
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
+    return spark.read.parquet(target)
+
+
+def output_schema(stream: DataFrame) -> StructType:
+    """Schema of what a sink writes for ``stream`` (the window flattened to its start)."""
+    return flatten_window(stream).schema
+
+
+def read_latest(spark: SparkSession, target: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+    """Newest row per key across the batch folders of an upserted table.
+
+    With ``schema``, a table no batch has written yet reads as empty.
+    """
+    df = _batches(spark, target, schema)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
     return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
 
 
-def read_appended(spark: SparkSession, target: str) -> DataFrame:
-    """All rows of an appended table, without the batch id."""
-    return spark.read.parquet(target).drop("batch_id")
+def read_appended(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
+    """All rows of an appended table, without the batch id (empty with ``schema`` if never written)."""
+    return _batches(spark, target, schema).drop("batch_id")
 
 
 def preview_sink(stream: DataFrame, mode: str = "append", rows: int = 20, sink: str = "console",

@@ -184,3 +184,13 @@ def test_snapshot_and_history_over_made_up_windows(spark):
     board = spark.createDataFrame([("ON_TIME",), ("DELAY_RISK",), ("CANCELLED",)], "prediction string")
     summary = live_plans.live_summary(board, live_plans.dest_snapshot(dest_stats)).first()
     assert tuple(summary) == (3, 2, 3, 2.0)
+
+
+def test_stream_without_rows_reads_as_empty(spark, tiny_dir, tmp_path):
+    feed = _ordered_feed(spark, tiny_dir, str(tmp_path / "feed"))
+    # A topic name no message carries, so the stream yields no rows at all.
+    rows = live.enrich(live.live_flights(messages.message_stream(spark, feed), topic="no.such.topic"))
+    stream = windows.origin_window_kpis(rows)
+    sinks.upsert_stream(stream, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
+    out = sinks.read_latest(spark, str(tmp_path / "t"), ["origin", "window_start"], sinks.output_schema(stream))
+    assert out.count() == 0 and "window_start" in out.columns
