@@ -29,3 +29,10 @@ def test_no_python_evaluation_in_report_plans(spark, small_dir):
     for df in (reports.daily_stats_report(spark, small_dir), airports.airport_performance_report(spark, small_dir)):
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_date_range_is_applied_before_the_shuffle(spark, small_dir):
+    plan = _plan(airlines.airline_totals_report(spark, small_dir))
+    first_exchange = plan.rfind("Exchange")
+    date_filter = plan.rfind("gettimestamp")
+    assert date_filter > first_exchange, "the date range should filter rows below the deduplication shuffle"
