@@ -33,6 +33,6 @@ def test_no_python_evaluation_in_report_plans(spark, small_dir):
 
 def test_date_range_is_applied_before_the_shuffle(spark, small_dir):
     plan = _plan(airlines.airline_totals_report(spark, small_dir))
-    first_exchange = plan.rfind("Exchange")
+    first_exchange = plan.rfind("Exchange hashpartitioning")
     date_filter = plan.rfind("gettimestamp")
     assert date_filter > first_exchange, "the date range should filter rows below the deduplication shuffle"
