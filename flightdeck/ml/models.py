@@ -135,29 +135,28 @@ def split_rows(flights: DataFrame, test_ratio: float = 0.2, seed: int = SPLIT_SE
 def family_predictions(flights: DataFrame, family: str, boosting_rounds: int = 100) -> DataFrame:
     """Fit ``family`` on the train rows and predict the test rows."""
     train, test = split_rows(flights)
-    train = train.cache()
-    return fit_family(family, train, boosting_rounds=boosting_rounds).predictions(test)
-
-
-def evaluate(predictions: DataFrame, **labels) -> DataFrame:
-    """Accuracy, micro F1 and macro F1, prefixed by constant label columns."""
-    scores = metrics.f1_scores(predictions)
-    return scores.select(*[F.lit(v).alias(k) for k, v in labels.items()], "*")
+    fitted = fit_family(family, train, boosting_rounds=boosting_rounds)
+    return fitted.predictions(test)
 
 
 def compare_models(flights: DataFrame, families: list[str] | None = None,
                    boosting_rounds: int = 100) -> DataFrame:
     """Fit every family on one split and report accuracy and F1 on train and test rows."""
+    spark = flights.sparkSession
     train, test = split_rows(flights)
     train, test = train.cache(), test.cache()
     features = feature_pipeline().fit(train)
-    out = None
+    results = []
     for family in families or FAMILIES:
         fitted = fit_family(family, train, features, boosting_rounds)
         for split, rows in (("train", train), ("test", test)):
-            part = evaluate(fitted.predictions(rows), family=family, split=split)
-            out = part if out is None else out.unionByName(part)
-    return out
+            # Two metric values per model and split reach the Spark driver.
+            row = metrics.f1_scores(fitted.predictions(rows)).first()
+            results.append((family, split, row.accuracy, row.f1_micro, row.f1_macro))
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(
+        results, "family string, split string, accuracy double, f1_micro double, f1_macro double")
 
 
 def save_model(model: PipelineModel, path: str) -> None:

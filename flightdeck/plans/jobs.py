@@ -64,14 +64,15 @@ def refresh_reports(flights: DataFrame, target: str, staging: str) -> DataFrame:
     report is attempted; the job fails afterwards if any of them failed.
     """
     spark = flights.sparkSession
-    clean = clean_flights(flights)
     published = {}
     failures = {}
-    if not clean.isEmpty():
-        # A folder of this run's own under the staging area, never an existing one.
-        run_staging = os.path.join(staging, uuid.uuid4().hex)
-        all_reports(clean).write.mode("errorifexists").parquet(run_staging)
-        combined = spark.read.parquet(run_staging)
+    # One pass over the flights: clean, aggregate all four reports, stage the small result in a
+    # folder of this run's own.  Whether anything survived cleaning is read from that result, so
+    # the flights are never scanned a second time just to test for emptiness.
+    run_staging = os.path.join(staging, uuid.uuid4().hex)
+    all_reports(clean_flights(flights)).write.mode("errorifexists").parquet(run_staging)
+    combined = spark.read.parquet(run_staging)
+    if not split_report(combined, "daily_stats").isEmpty():
         for name in REPORTS:
             try:
                 serving.publish_table(split_report(combined, name), target, name, "overwrite")

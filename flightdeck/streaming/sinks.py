@@ -23,9 +23,13 @@ BatchWriter = Callable[[DataFrame, int], None]
 def batch_folder_writer(target: str) -> BatchWriter:
     """A writer that stores each non-empty micro-batch as ``<target>/batch_id=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        # The micro-batch is computed once and reused for the emptiness test and the write.
+        batch.persist()
+        try:
+            if not batch.isEmpty():
+                batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 

@@ -145,3 +145,13 @@ def test_accuracy_agrees_with_mllib_evaluator(spark, tiny_dir):
     theirs = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(
         out.select(F.col("label").cast("double"), F.col("prediction").cast("double")))
     assert abs(mine - theirs) < 1e-12
+
+
+def test_compare_models_reports_each_family_and_split(spark, tiny_dir):
+    flights = spark.read.parquet(f"{tiny_dir}/flight_legs.parquet")
+    out = models.compare_models(flights, ["decision_tree", "naive_bayes", "boosted_trees"], boosting_rounds=2)
+    rows = out.collect()
+    assert {(r.family, r.split) for r in rows} == {(f, s) for f in ["decision_tree", "naive_bayes", "boosted_trees"]
+                                                   for s in ["train", "test"]}
+    for r in rows:
+        assert r.accuracy == r.f1_micro and 0 <= r.f1_macro <= 1 and 0 <= r.accuracy <= 1
