@@ -115,7 +115,8 @@ def message_log_folder(spark: SparkSession, data_dir: str) -> str:
         return folder
     if path_exists(spark, folder):
         folder = os.path.join(folder, f"retry-{uuid.uuid4().hex}")
-    messages.write_message_log(read_table(spark, data_dir, MESSAGE_TABLE), folder)
+    files = max(8, spark.sparkContext.defaultParallelism)
+    messages.write_message_log(read_table(spark, data_dir, MESSAGE_TABLE), folder, files)
     return folder
 
 

@@ -81,13 +81,17 @@ def encode_messages(flights: DataFrame) -> DataFrame:
     return with_value.select(F.coalesce(flight_id(), F.concat(F.lit("md5-"), F.md5("value"))).alias("key"), "value")
 
 
-def write_message_log(messages: DataFrame, folder: str, files: int = 8, order: str = "msg_id") -> None:
+def write_message_log(messages: DataFrame, folder: str, files: int = 8, order: str = "msg_id",
+                      max_records_per_file: int = 1_000_000) -> None:
     """Export a message log to Parquet files, cut into ``files`` ranges of ``order``.
 
-    A file stream over the folder then reads the log in that order, one or
-    more files per micro-batch.
+    Each range is further split into files of at most ``max_records_per_file``
+    messages, so file size stays bounded however long the log is.  A file
+    stream over the folder then reads the log one or more files per
+    micro-batch.
     """
-    messages.repartitionByRange(files, order).sortWithinPartitions(order).write.mode("errorifexists").parquet(folder)
+    (messages.repartitionByRange(files, order).sortWithinPartitions(order)
+     .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(folder))
 
 
 def message_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

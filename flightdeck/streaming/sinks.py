@@ -105,3 +105,13 @@ def preview_sink(stream: DataFrame, mode: str = "append", rows: int = 20, sink:
     if name:
         w = w.queryName(name)
     return w.start()
+
+
+def compact_latest(spark: SparkSession, target: str, keys: list[str], out: str) -> DataFrame:
+    """Write the newest row per key of an upserted table to a new folder ``out`` and read it back.
+
+    A long-running update stream adds a batch folder per micro-batch; a
+    periodic compaction gives readers one small table instead.
+    """
+    read_latest(spark, target, keys).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)

@@ -194,3 +194,13 @@ def test_stream_without_rows_reads_as_empty(spark, tiny_dir, tmp_path):
     sinks.upsert_stream(stream, str(tmp_path / "t"), str(tmp_path / "ck")).awaitTermination()
     out = sinks.read_latest(spark, str(tmp_path / "t"), ["origin", "window_start"], sinks.output_schema(stream))
     assert out.count() == 0 and "window_start" in out.columns
+
+
+def test_compaction_keeps_newest_row_per_key(spark, tmp_path):
+    writer = sinks.batch_folder_writer(str(tmp_path / "t"))
+    # Made-up updates of two keys over three micro-batches.
+    writer(spark.createDataFrame([("A", 1), ("B", 1)], "k string, v int"), 0)
+    writer(spark.createDataFrame([("A", 2)], "k string, v int"), 1)
+    writer(spark.createDataFrame([("B", 3)], "k string, v int"), 2)
+    out = sinks.compact_latest(spark, str(tmp_path / "t"), ["k"], str(tmp_path / "c"))
+    assert sorted(tuple(r) for r in out.collect()) == [("A", 2), ("B", 3)]
