@@ -29,8 +29,6 @@ from flightdeck.ml.features import feature_pipeline, training_rows, with_split
 
 FAMILIES = ["logistic_regression", "decision_tree", "random_forest", "naive_bayes", "boosted_trees"]
 
-# Parameters of the deployed decision tree.
-TREE_PARAMS = {"max_depth": 16, "min_info_gain": 0.0, "test_ratio": 0.2}
 SPLIT_SEED = 2025
 MODEL_SEED = 42
 
