@@ -72,23 +72,34 @@ def refresh_reports(flights: DataFrame, target: str, staging: str) -> DataFrame:
     run_staging = os.path.join(staging, uuid.uuid4().hex)
     all_reports(clean_flights(flights)).write.mode("errorifexists").parquet(run_staging)
     combined = spark.read.parquet(run_staging)
-    if not split_report(combined, "daily_stats").isEmpty():
-        for name in REPORTS:
-            try:
-                serving.publish_table(split_report(combined, name), target, name, "overwrite")
-            except Exception as err:
-                failures[name] = err
+    # Rows per report, from one small aggregation over the staged result.
+    sizes = {r["_set"]: r["count"] for r in combined.groupBy("_set").count().collect()}
+    staged_rows = {name: sizes.get(_GROUPING_IDS[name], 0) for name in REPORTS}
     for name in REPORTS:
+        if staged_rows["daily_stats"] == 0 or staged_rows[name] == 0:
+            # Nothing survived cleaning, or this report is empty: the old table stays.
+            published[name] = _published_rows(spark, target, name)
+            continue
         try:
-            published[name] = serving.serving_scan(spark, target, name).count()
-        except Exception:
-            published[name] = 0
+            serving.publish_table(split_report(combined, name), target, name, "overwrite", check_empty=False)
+            published[name] = staged_rows[name]
+        except Exception as err:
+            failures[name] = err
+            published[name] = _published_rows(spark, target, name)
     if failures:
         raise RuntimeError(f"reports failed to publish: {', '.join(sorted(failures))}") from next(
             iter(failures.values()))
     return spark.createDataFrame([(n, published[n]) for n in REPORTS], "report string, rows_written bigint")
 
 
+def _published_rows(spark: SparkSession, target: str, name: str) -> int:
+    """Rows of a published table, 0 if it was never published."""
+    try:
+        return serving.serving_scan(spark, target, name).count()
+    except Exception:
+        return 0
+
+
 def hourly_refresh(message_stream: DataFrame, lake_path: str, checkpoint: str, target: str,
                    staging: str) -> DataFrame:
     """Ingest new messages into the lake, then rebuild and publish the reports from the whole lake."""

@@ -17,13 +17,15 @@ def _is_jdbc(target: str) -> bool:
 
 
 def publish_table(df: DataFrame, target: str, table: str, mode: str = "overwrite",
-                  jdbc_properties: dict | None = None) -> bool:
+                  jdbc_properties: dict | None = None, check_empty: bool = True) -> bool:
     """Replace (``overwrite``) or extend (``append``) a serving table.
 
-    An empty input writes nothing and leaves the old table in place.
-    Returns whether anything was written.
+    An empty input writes nothing and leaves the old table in place; a
+    caller that already knows the input is not empty passes
+    ``check_empty=False`` to skip the test.  Returns whether anything was
+    written.
     """
-    if df.isEmpty():
+    if check_empty and df.isEmpty():
         return False
     if _is_jdbc(target):
         props = {"batchsize": "1000", **(jdbc_properties or {})}

@@ -68,14 +68,14 @@ def test_refresh_attempts_all_reports_then_fails(spark, tiny_dir, tmp_path, monk
     calls = []
     real = serving.publish_table
 
-    def flaky(df, target, table, mode="overwrite", jdbc_properties=None):
+    def flaky(df, target, table, mode="overwrite", **options):
         calls.append(table)
         if table == "airline_daily_stats":
             raise OSError("store unavailable")
-        return real(df, target, table, mode, jdbc_properties)
+        return real(df, target, table, mode, **options)
 
     monkeypatch.setattr(serving, "publish_table", flaky)
-    with pytest.raises(RuntimeError, match="airline_daily_stats"):
+    with pytest.raises(RuntimeError, match="reports failed to publish: airline_daily_stats$"):
         jobs.refresh_reports(read_flights(spark, tiny_dir), str(tmp_path / "s"), str(tmp_path / "st"))
     assert calls == jobs.REPORTS
 
