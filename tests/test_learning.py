@@ -155,3 +155,17 @@ def test_compare_models_reports_each_family_and_split(spark, tiny_dir):
                                                    for s in ["train", "test"]}
     for r in rows:
         assert r.accuracy == r.f1_micro and 0 <= r.f1_macro <= 1 and 0 <= r.accuracy <= 1
+
+
+def test_boosting_leaf_values_are_newton_steps(spark, tiny_dir):
+    from flightdeck.ml.boosting import fit_softmax_boosting
+    from flightdeck.ml.features import feature_pipeline
+
+    train, _ = models.split_rows(spark.read.parquet(f"{tiny_dir}/flight_legs.parquet"))
+    assembled = feature_pipeline().fit(train).transform(train).select("features", "label")
+    # Without regularisation each leaf value is -G/H, which is also the tree's weighted-mean prediction.
+    model = fit_softmax_boosting(assembled, rounds=1, reg_lambda=0.0, min_child_weight=0.0)
+    for k, boosted in enumerate(model.trees[0]):
+        out = boosted.tree.setLeafCol("leaf").setPredictionCol("pred").transform(assembled)
+        diff = out.select(F.max(F.abs(F.col("pred") - boosted.output(F.col("leaf"))))).first()[0]
+        assert diff < 1e-9
