@@ -28,3 +28,12 @@ def month_start(day: Column) -> Column:
 def month_label(day: Column) -> Column:
     """``MM/yyyy`` label of a date's month."""
     return F.date_format(day, "MM/yyyy")
+
+
+def with_date_parts(df, text: str = "fl_date"):
+    """Add ``year``, ``month`` and ``day`` of the parsed flight date (NULL when it does not parse).
+
+    The derived ``year`` and ``month`` replace columns of the same name.
+    """
+    day = parse_flight_date(F.col(text))
+    return df.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})

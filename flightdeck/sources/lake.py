@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.functions.dates import parse_flight_date
+from flightdeck.functions.dates import with_date_parts
 from flightdeck.schema import FLIGHT_COLUMNS
 from flightdeck.sources.messages import decode_messages
 
@@ -20,9 +20,7 @@ def lake_rows(messages: DataFrame) -> DataFrame:
     The derived ``year`` and ``month`` replace the fields of the same name;
     a date that does not parse lands in the NULL partition.
     """
-    flights = decode_messages(messages, keep=[])
-    day = parse_flight_date(F.col("fl_date"))
-    return flights.withColumns({"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
+    return with_date_parts(decode_messages(messages, keep=[]))
 
 
 def lake_ingest(message_stream: DataFrame, lake_path: str, checkpoint: str) -> int:

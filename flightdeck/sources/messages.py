@@ -107,13 +107,17 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, profile:
 
     Profiles: ``replay`` starts at the earliest offset and fails on data
     loss; ``live`` starts at the latest offset and reads committed records
-    only.  Needs the Spark Kafka connector on the classpath.
+    only; ``preview`` starts at the earliest offset, reads committed
+    records and carries the record headers.  Needs the Spark Kafka
+    connector on the classpath.
     """
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic}
-    if profile == "replay":
-        options |= {"startingOffsets": "earliest", "failOnDataLoss": "true"}
-    else:
-        options |= {"startingOffsets": "latest", "kafka.isolation.level": "read_committed"}
+    profiles = {
+        "replay": {"startingOffsets": "earliest", "failOnDataLoss": "true"},
+        "live": {"startingOffsets": "latest", "kafka.isolation.level": "read_committed"},
+        "preview": {"startingOffsets": "earliest", "kafka.isolation.level": "read_committed",
+                    "includeHeaders": "true"},
+    }
+    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, **profiles[profile]}
     raw = spark.readStream.format("kafka").options(**options).load()
     return raw.select(F.col("offset").alias("msg_id"), "topic", F.col("timestamp").alias("publish_ts"),
                       F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))

@@ -204,3 +204,23 @@ def test_compaction_keeps_newest_row_per_key(spark, tmp_path):
     writer(spark.createDataFrame([("B", 3)], "k string, v int"), 2)
     out = sinks.compact_latest(spark, str(tmp_path / "t"), ["k"], str(tmp_path / "c"))
     assert sorted(tuple(r) for r in out.collect()) == [("A", 2), ("B", 3)]
+
+
+def test_aircraft_day_key_merges_an_aircraft_s_legs(spark):
+    # Made-up legs: two legs of one aircraft on one day and one of another aircraft.
+    rows = spark.createDataFrame(
+        [(2025, 1, 2, "1/2/2025 12:00:00 AM", 10, "N1"), (2025, 1, 2, "1/2/2025 12:00:00 AM", 11, "N1"),
+         (2025, 1, 2, "1/2/2025 12:00:00 AM", 12, "N2")],
+        "year int, month int, day_of_month int, fl_date string, op_carrier_fl_num int, tail_num string")
+    legs = dedup.with_row_key(rows).select("row_key").distinct().count()
+    days = dedup.with_row_key(rows, "aircraft_day").select("row_key").distinct().count()
+    assert (legs, days) == (3, 2)
+
+
+def test_stored_board_uses_departure_time_twice(spark, tiny_dir):
+    board = live.departed_board(
+        live.enrich(live.live_flights(spark.read.parquet(f"{tiny_dir}/flight_messages.parquet")))
+        .withColumns({"prediction": F.lit(0), "probability": F.array(F.lit(1.0), F.lit(0.0), F.lit(0.0))}))
+    stored = live.stored_live_board(board)
+    assert "realtime_status" not in stored.columns and "ts_arr" not in stored.columns
+    assert stored.where(F.col("event_time") != F.col("dep_time")).count() == 0
