@@ -73,10 +73,14 @@ def model_reload_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.reload_check(_flights(spark, data_dir), job_dir(spark, "reload_check"))
 
 
+# Layout of a saved delay model folder; a new layout never reads a folder saved under an old one.
+MODEL_LAYOUT = "v1"
+
+
 def delay_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the deployed delay model trained on ``data_dir``."""
     tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "flightdeck", "delay_model", tag)
+    return os.path.join(shared_root(spark), "flightdeck", "delay_model", f"{MODEL_LAYOUT}-{tag}")
 
 
 def train_delay_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
