@@ -7,11 +7,8 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DateLike = "str | datetime.date | None"
-
-
-def filter_dates(df: DataFrame, start: DateLike = None, end: DateLike = None,
-                 column: str = "flight_date") -> DataFrame:
+def filter_dates(df: DataFrame, start: str | datetime.date | None = None,
+                 end: str | datetime.date | None = None, column: str = "flight_date") -> DataFrame:
     """Inclusive date range; either bound may be omitted.  NULL dates fall outside a bounded range."""
     cond = F.lit(True)
     if start is not None:
