@@ -41,11 +41,13 @@ def flatten_window(df: DataFrame) -> DataFrame:
 
 
 def run_foreach_batch(stream: DataFrame, checkpoint: str, writer: BatchWriter, mode: str = "update",
-                      available_now: bool = True, name: str | None = None) -> StreamingQuery:
+                      available_now: bool = True, name: str | None = None,
+                      processing_time: str | None = None) -> StreamingQuery:
     """Start a streaming query that hands each micro-batch to ``writer``.
 
     With ``available_now`` the query drains what is available and stops;
-    otherwise it keeps running and the caller owns the handle.
+    otherwise it keeps running, one micro-batch per ``processing_time``
+    interval (or back to back when not given), and the caller owns the handle.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         writer(flatten_window(batch), batch_id)
@@ -55,13 +57,17 @@ def run_foreach_batch(stream: DataFrame, checkpoint: str, writer: BatchWriter, m
         w = w.queryName(name)
     if available_now:
         w = w.trigger(availableNow=True)
+    elif processing_time:
+        w = w.trigger(processingTime=processing_time)
     return w.start()
 
 
 def upsert_stream(stream: DataFrame, target: str, checkpoint: str, mode: str = "update",
-                  writer: BatchWriter | None = None, available_now: bool = True) -> StreamingQuery:
+                  writer: BatchWriter | None = None, available_now: bool = True,
+                  processing_time: str | None = None) -> StreamingQuery:
     """Write every non-empty micro-batch to a keyed store (Parquet batch folders by default)."""
-    return run_foreach_batch(stream, checkpoint, writer or batch_folder_writer(target), mode, available_now)
+    return run_foreach_batch(stream, checkpoint, writer or batch_folder_writer(target), mode, available_now,
+                             processing_time=processing_time)
 
 
 def _batches(spark: SparkSession, target: str, schema: StructType | None) -> DataFrame:

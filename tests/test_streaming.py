@@ -224,3 +224,19 @@ def test_stored_board_uses_departure_time_twice(spark, tiny_dir):
     stored = live.stored_live_board(board)
     assert "realtime_status" not in stored.columns and "ts_arr" not in stored.columns
     assert stored.where(F.col("event_time") != F.col("dep_time")).count() == 0
+
+
+def test_live_pipeline_keeps_running_until_stopped(spark, tiny_dir, tmp_path):
+    model = _tree(spark, tiny_dir)
+    feed = _ordered_feed(spark, tiny_dir, str(tmp_path / "feed"))
+    queries = live.live_pipeline(messages.message_stream(spark, feed), model, str(tmp_path / "out"),
+                                 str(tmp_path / "ck"), available_now=False, processing_time="1 second")
+    try:
+        for q in queries.values():
+            q.processAllAvailable()
+            assert q.isActive
+    finally:
+        for q in queries.values():
+            q.stop()
+    board = sinks.read_appended(spark, str(tmp_path / "out/live_board"))
+    assert board.count() == live.live_board_rows(_batch_rows(spark, tiny_dir), model).count()
