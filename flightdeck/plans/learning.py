@@ -132,3 +132,24 @@ SELECT column_name, value,
        rows
 FROM c
 """
+
+# Split of each training row: an MD5 of the seed and the row's values, read as a fraction.
+_SPLIT_TEXT = " || '|' || ".join(
+    ["'2025'"] + [f"coalesce(CAST({c} AS VARCHAR), '\\N')" for c in
+                  ["flight_id", "quarter", "month", "day_of_month", "day_of_week", "op_unique_carrier",
+                   "origin", "dest", "distance", "crs_dep_time", "label"]])
+
+TRAIN_TEST_SPLIT_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL})
+SELECT flight_id, label,
+       CASE WHEN CAST(('0x' || substr(md5({_SPLIT_TEXT}), 1, 8)) AS BIGINT) / 4294967296.0 < 0.2
+            THEN 'test' ELSE 'train' END AS split
+FROM t
+"""
+
+LABEL_DISTRIBUTION_SQL = f"""
+WITH s AS ({TRAIN_TEST_SPLIT_SQL}),
+c AS (SELECT split, label, count(*) AS rows FROM s GROUP BY split, label)
+SELECT split, label, rows, floor(rows * 100.0 / sum(rows) OVER (PARTITION BY split) * 10 + 0.5) / 10 AS pct
+FROM c
+"""

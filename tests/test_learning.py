@@ -169,3 +169,9 @@ def test_boosting_leaf_values_are_newton_steps(spark, tiny_dir):
         out = boosted.tree.setLeafCol("leaf").setPredictionCol("pred").transform(assembled)
         diff = out.select(F.max(F.abs(F.col("pred") - boosted.output(F.col("leaf"))))).first()[0]
         assert diff < 1e-9
+
+
+def test_split_and_label_balance_match_sql(spark, small_dir, duck_small, odd_dir, duck_odd):
+    for data_dir, con in ((small_dir, duck_small), (odd_dir, duck_odd)):
+        assert_same_rows(learning.train_test_split_report(spark, data_dir), con, learning.TRAIN_TEST_SPLIT_SQL)
+        assert_same_rows(learning.label_distribution_report(spark, data_dir), con, learning.LABEL_DISTRIBUTION_SQL)
