@@ -153,3 +153,27 @@ c AS (SELECT split, label, count(*) AS rows FROM s GROUP BY split, label)
 SELECT split, label, rows, floor(rows * 100.0 / sum(rows) OVER (PARTITION BY split) * 10 + 0.5) / 10 AS pct
 FROM c
 """
+
+
+def _one_hot_sql(column: str, index: str) -> str:
+    size = f"(SELECT count(*) FROM ci WHERE column_name = '{column}')"
+    return f"list_transform(range({size}), lambda i: CASE WHEN i = {index} THEN 1.0 ELSE 0.0 END)"
+
+
+FEATURE_VECTORS_SQL = f"""
+WITH t AS ({TRAINING_ROWS_SQL}),
+ci AS ({CATEGORY_INDEX_SQL}),
+j AS (
+  SELECT t.*, c.idx AS carrier_idx, o.idx AS origin_idx, d.idx AS dest_idx
+  FROM t
+  JOIN ci c ON c.column_name = 'op_unique_carrier' AND c.value = t.op_unique_carrier
+  JOIN ci o ON o.column_name = 'origin' AND o.value = t.origin
+  JOIN ci d ON d.column_name = 'dest' AND d.value = t.dest)
+SELECT flight_id, label,
+  [CAST(quarter AS DOUBLE), CAST(month AS DOUBLE), CAST(day_of_month AS DOUBLE), CAST(day_of_week AS DOUBLE)]
+  || {_one_hot_sql("op_unique_carrier", "carrier_idx")}
+  || {_one_hot_sql("origin", "origin_idx")}
+  || {_one_hot_sql("dest", "dest_idx")}
+  || [distance, CAST(crs_dep_time AS DOUBLE)] AS features
+FROM j
+"""

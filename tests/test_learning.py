@@ -175,3 +175,4 @@ def test_split_and_label_balance_match_sql(spark, small_dir, duck_small, odd_dir
     for data_dir, con in ((small_dir, duck_small), (odd_dir, duck_odd)):
         assert_same_rows(learning.train_test_split_report(spark, data_dir), con, learning.TRAIN_TEST_SPLIT_SQL)
         assert_same_rows(learning.label_distribution_report(spark, data_dir), con, learning.LABEL_DISTRIBUTION_SQL)
+        assert_same_rows(learning.feature_vectors_report(spark, data_dir), con, learning.FEATURE_VECTORS_SQL)
