@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators import measures
+from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS
 from flightdeck.operators.clean import clean_flights
 from flightdeck.session import job_dir, path_exists, shared_root
 from flightdeck.sources import lake, messages, serving
@@ -171,3 +172,30 @@ def lake_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_flight_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log decoded into flight columns, malformed ones as all-NULL rows."""
     return messages.decode_messages(read_table(spark, data_dir, MESSAGE_TABLE))
+
+
+# ---------------------------------------------------------------- DuckDB SQL
+
+def _decoded_field_sql(name: str, kind: str) -> str:
+    if name == "div_airport_landings":
+        text = " , ".join(f"json_extract_string(j, '$.{alias}')" for alias in DIVERSION_WIRE_ALIASES)
+        text = f"coalesce({text})"
+    else:
+        text = f"json_extract_string(j, '$.{name.upper()}')"
+    if kind == "string":
+        return f"{text} AS {name}"
+    number = f"CAST({text} AS DOUBLE)"
+    return f"{number} AS {name}" if kind == "double" else f"CAST(trunc({number}) AS INTEGER) AS {name}"
+
+
+# Every message decoded: NaN tokens become null; malformed or non-UTF-8 messages read as all NULL.
+DECODE_FLIGHT_MESSAGES_SQL = f"""
+WITH raw AS (
+  SELECT msg_id, topic, publish_ts,
+         regexp_replace(try(decode(msg_value)), ':\\s*NaN\\s*([,}}])', ':null\\1', 'g') AS text
+  FROM flight_messages),
+valid AS (SELECT msg_id, topic, publish_ts, CASE WHEN json_valid(text) THEN text END AS j FROM raw)
+SELECT msg_id, topic, publish_ts,
+  {", ".join(_decoded_field_sql(n, k) for n, k in FLIGHT_FIELDS)}
+FROM valid
+"""

@@ -155,3 +155,8 @@ def test_csv_stream_reads_the_archive_format(spark, tiny_dir, tmp_path):
     q.processAllAvailable()
     q.stop()
     assert spark.table("csv_preview").count() == src.count()
+
+
+def test_message_decoding_matches_sql(spark, small_dir, duck_small, odd_dir, duck_odd):
+    for data_dir, con in ((small_dir, duck_small), (odd_dir, duck_odd)):
+        assert_same_rows(jobs.decode_flight_messages_report(spark, data_dir), con, jobs.DECODE_FLIGHT_MESSAGES_SQL)
