@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.operators import measures
-from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS
+from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS, REDUCED_FIELDS
 from flightdeck.operators.clean import clean_flights
 from flightdeck.session import job_dir, path_exists, shared_root
 from flightdeck.sources import lake, messages, serving
@@ -199,3 +199,30 @@ SELECT msg_id, topic, publish_ts,
   {", ".join(_decoded_field_sql(n, k) for n, k in FLIGHT_FIELDS)}
 FROM valid
 """
+
+# The archive read back: every message decoded into the 56-field record in its types.
+CSV_ARCHIVE_SQL = f"""
+WITH d AS ({DECODE_FLIGHT_MESSAGES_SQL})
+SELECT {", ".join(f"CAST({n} AS {'DOUBLE' if k == 'double' else 'INTEGER' if k == 'int' else 'VARCHAR'}) AS {n}"
+                  for n, k in REDUCED_FIELDS)}
+FROM d
+"""
+
+
+def _rows_per_report_sql(flights_sql: str | None) -> str:
+    from flightdeck.plans import reports
+
+    prefix = f"WITH flight_legs AS ({flights_sql}) " if flights_sql else ""
+    parts = [f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql})) AS rows_written"
+             for name, sql in (("daily_stats", reports.DAILY_STATS_SQL),
+                               ("airline_daily_stats", reports.AIRLINE_DAILY_STATS_SQL),
+                               ("origin_daily_stats", reports.ORIGIN_DAILY_STATS_SQL),
+                               ("dest_daily_stats", reports.DEST_DAILY_STATS_SQL))]
+    return prefix + " UNION ALL ".join(parts)
+
+
+# Rows of each published report when the flight table is refreshed.
+REFRESH_DAILY_REPORTS_SQL = _rows_per_report_sql(None)
+
+# Rows of each published report when the lake, fed by every message, is refreshed.
+HOURLY_REFRESH_SQL = _rows_per_report_sql(f"SELECT * EXCLUDE (msg_id, topic, publish_ts) FROM ({DECODE_FLIGHT_MESSAGES_SQL})")

@@ -160,3 +160,9 @@ def test_csv_stream_reads_the_archive_format(spark, tiny_dir, tmp_path):
 def test_message_decoding_matches_sql(spark, small_dir, duck_small, odd_dir, duck_odd):
     for data_dir, con in ((small_dir, duck_small), (odd_dir, duck_odd)):
         assert_same_rows(jobs.decode_flight_messages_report(spark, data_dir), con, jobs.DECODE_FLIGHT_MESSAGES_SQL)
+
+
+def test_archive_and_refresh_outputs_match_sql(spark, small_dir, duck_small):
+    assert_same_rows(jobs.csv_archive_report(spark, small_dir), duck_small, jobs.CSV_ARCHIVE_SQL)
+    assert_same_rows(jobs.refresh_daily_reports_report(spark, small_dir), duck_small, jobs.REFRESH_DAILY_REPORTS_SQL)
+    assert_same_rows(jobs.hourly_refresh_report(spark, small_dir), duck_small, jobs.HOURLY_REFRESH_SQL)
