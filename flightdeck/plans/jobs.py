@@ -226,3 +226,20 @@ REFRESH_DAILY_REPORTS_SQL = _rows_per_report_sql(None)
 
 # Rows of each published report when the lake, fed by every message, is refreshed.
 HOURLY_REFRESH_SQL = _rows_per_report_sql(f"SELECT * EXCLUDE (msg_id, topic, publish_ts) FROM ({DECODE_FLIGHT_MESSAGES_SQL})")
+
+
+def _lake_ingest_sql() -> str:
+    from flightdeck.plans.reports import STRICT_DATE_SQL
+
+    data = [n for n, _ in FLIGHT_FIELDS if n not in ("year", "month")]
+    return f"""
+WITH d AS ({DECODE_FLIGHT_MESSAGES_SQL}),
+p AS (SELECT *, {STRICT_DATE_SQL} AS lake_date FROM d)
+SELECT {", ".join(data)}, CAST(year(lake_date) AS INTEGER) AS year, CAST(month(lake_date) AS INTEGER) AS month,
+       CAST(day(lake_date) AS INTEGER) AS day
+FROM p
+"""
+
+
+# The lake after ingesting every message: record columns, then the year, month and day partitions.
+LAKE_INGEST_SQL = _lake_ingest_sql()

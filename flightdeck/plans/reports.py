@@ -63,7 +63,7 @@ def carrier_days_by_volume_report(spark: SparkSession, data_dir: str) -> DataFra
 
 # ---------------------------------------------------------------- DuckDB SQL
 
-_STRICT_DATE = (
+STRICT_DATE_SQL = (
     "CASE WHEN regexp_full_match(fl_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}:[0-9]{2} (AM|PM)') "
     "THEN CAST(try_strptime(fl_date, '%m/%d/%Y %I:%M:%S %p') AS DATE) END"
 )
@@ -83,7 +83,7 @@ SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
       PARTITION BY {", ".join(FLIGHT_KEY)}
       ORDER BY {", ".join(c + " ASC NULLS LAST" for c in _REST)}) AS rn
-  FROM (SELECT *, {_STRICT_DATE} AS flight_date FROM flight_legs
+  FROM (SELECT *, {STRICT_DATE_SQL} AS flight_date FROM flight_legs
         WHERE {" AND ".join(_present(c) for c in REQUIRED_FIELDS)})
 ) WHERE rn = 1
 """

@@ -166,3 +166,4 @@ def test_archive_and_refresh_outputs_match_sql(spark, small_dir, duck_small):
     assert_same_rows(jobs.csv_archive_report(spark, small_dir), duck_small, jobs.CSV_ARCHIVE_SQL)
     assert_same_rows(jobs.refresh_daily_reports_report(spark, small_dir), duck_small, jobs.REFRESH_DAILY_REPORTS_SQL)
     assert_same_rows(jobs.hourly_refresh_report(spark, small_dir), duck_small, jobs.HOURLY_REFRESH_SQL)
+    assert_same_rows(jobs.lake_ingest_report(spark, small_dir), duck_small, jobs.LAKE_INGEST_SQL)
