@@ -47,3 +47,21 @@ def test_carrier_report_sums_to_daily(spark, small_dir):
     bad = joined.where((F.col("t") != F.col("total_flights")) | (F.col("d") != F.col("delayed_flights"))
                        | (F.abs(F.col("c") - F.coalesce("carrier_delay_total_minutes", F.lit(0.0))) > 1e-6))
     assert bad.count() == 0
+
+
+def test_reports_do_not_depend_on_partitioning(spark, small_dir):
+    from flightdeck.operators import measures
+    from flightdeck.operators.clean import clean_flights
+    from flightdeck.sources.tables import read_flights
+
+    flights = read_flights(spark, small_dir)
+    baseline = measures.origin_daily_stats(clean_flights(flights)).collect()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        reshuffled = measures.origin_daily_stats(clean_flights(flights.repartition(5))).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    keys = {(str(r.flight_date), r.origin) for r in baseline}
+    assert sorted(map(tuple, baseline), key=str) == sorted(map(tuple, reshuffled), key=str)
+    assert len(keys) == len(baseline)
