@@ -65,3 +65,28 @@ def test_reports_do_not_depend_on_partitioning(spark, small_dir):
     keys = {(str(r.flight_date), r.origin) for r in baseline}
     assert sorted(map(tuple, baseline), key=str) == sorted(map(tuple, reshuffled), key=str)
     assert len(keys) == len(baseline)
+
+
+def test_cleaning_is_idempotent(spark, odd_dir):
+    from flightdeck.operators.clean import clean_flights
+    from flightdeck.sources.tables import read_flights
+
+    once = clean_flights(read_flights(spark, odd_dir))
+    twice = clean_flights(once)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_airport_reports_sum_to_daily(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    daily = reports.daily_stats_report(spark, odd_dir).select(
+        "flight_date", "total_flights", "cancelled_flights", "all_delay_total_minutes")
+    for report in (reports.origin_daily_stats_report, reports.dest_daily_stats_report):
+        sums = report(spark, odd_dir).groupBy("flight_date").agg(
+            F.sum("total_flights").alias("t"), F.sum("cancelled_flights").alias("c"),
+            F.sum("all_delay_total_minutes").alias("m"))
+        joined = daily.join(sums, daily.flight_date.eqNullSafe(sums.flight_date))
+        assert joined.count() == daily.count()
+        bad = joined.where((F.col("t") != F.col("total_flights")) | (F.col("c") != F.col("cancelled_flights"))
+                           | (F.abs(F.col("m") - F.col("all_delay_total_minutes")) > 1e-6))
+        assert bad.count() == 0
