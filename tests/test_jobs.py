@@ -167,3 +167,9 @@ def test_archive_and_refresh_outputs_match_sql(spark, small_dir, duck_small):
     assert_same_rows(jobs.refresh_daily_reports_report(spark, small_dir), duck_small, jobs.REFRESH_DAILY_REPORTS_SQL)
     assert_same_rows(jobs.hourly_refresh_report(spark, small_dir), duck_small, jobs.HOURLY_REFRESH_SQL)
     assert_same_rows(jobs.lake_ingest_report(spark, small_dir), duck_small, jobs.LAKE_INGEST_SQL)
+
+
+def test_message_key_falls_back_to_value_digest(spark, tiny_dir):
+    flights = read_flights(spark, tiny_dir).limit(3).withColumn("origin", F.lit(None).cast("string"))
+    encoded = messages.encode_messages(flights).collect()
+    assert all(r.key.startswith("md5-") and len(r.key) == 36 for r in encoded)

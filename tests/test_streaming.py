@@ -240,3 +240,9 @@ def test_live_pipeline_keeps_running_until_stopped(spark, tiny_dir, tmp_path):
             q.stop()
     board = sinks.read_appended(spark, str(tmp_path / "out/live_board"))
     assert board.count() == live.live_board_rows(_batch_rows(spark, tiny_dir), model).count()
+
+
+def test_double_text_keeps_sign_of_zero(spark):
+    df = spark.createDataFrame([(-0.0,), (0.0,), (1e-7,)], "x double")
+    got = [r[0] for r in df.select(live.double_text(F.col("x"))).collect()]
+    assert got[:2] == ["-0.0", "0.0"] and got[2] == "0.0000001"
