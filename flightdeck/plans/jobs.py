@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,16 +77,22 @@ def refresh_reports(flights: DataFrame, target: str, staging: str) -> DataFrame:
     # Rows per report, from one small aggregation over the staged result.
     sizes = {r["_set"]: r["count"] for r in combined.groupBy("_set").count().collect()}
     staged_rows = {name: sizes.get(_GROUPING_IDS[name], 0) for name in REPORTS}
+    to_publish = [name for name in REPORTS if staged_rows["daily_stats"] > 0 and staged_rows[name] > 0]
+
+    def publish(name: str) -> None:
+        serving.publish_table(split_report(combined, name), target, name, "overwrite", check_empty=False)
+
+    # The four writes are independent Spark jobs; submit them together.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        outcomes = {name: pool.submit(publish, name) for name in to_publish}
     for name in REPORTS:
-        if staged_rows["daily_stats"] == 0 or staged_rows[name] == 0:
-            # Nothing survived cleaning, or this report is empty: the old table stays.
-            published[name] = _published_rows(spark, target, name)
-            continue
-        try:
-            serving.publish_table(split_report(combined, name), target, name, "overwrite", check_empty=False)
+        error = outcomes[name].exception() if name in outcomes else None
+        if error is not None:
+            failures[name] = error
+        if name in outcomes and error is None:
             published[name] = staged_rows[name]
-        except Exception as err:
-            failures[name] = err
+        else:
+            # Nothing survived cleaning, this report is empty, or its write failed: the old table stays.
             published[name] = _published_rows(spark, target, name)
     if failures:
         raise RuntimeError(f"reports failed to publish: {', '.join(sorted(failures))}") from next(

@@ -77,7 +77,9 @@ def test_refresh_attempts_all_reports_then_fails(spark, tiny_dir, tmp_path, monk
     monkeypatch.setattr(serving, "publish_table", flaky)
     with pytest.raises(RuntimeError, match="reports failed to publish: airline_daily_stats$"):
         jobs.refresh_reports(read_flights(spark, tiny_dir), str(tmp_path / "s"), str(tmp_path / "st"))
-    assert calls == jobs.REPORTS
+    assert sorted(calls) == sorted(jobs.REPORTS)
+    for name in ("daily_stats", "origin_daily_stats", "dest_daily_stats"):
+        assert serving.serving_scan(spark, str(tmp_path / "s"), name).count() > 0
 
 
 def _message_log(spark, data_dir, folder, files=4):
