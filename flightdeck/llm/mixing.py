@@ -125,3 +125,13 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 def mixed_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with the words each gives to a mix that weighs its sources 1, 2 and 3 in turn."""
     return mix(read_table(spark, data_dir, "documents"))
+
+
+def mixed_copies(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as it is copied, left out where it isn't.
+
+    Documents without words add nothing to a mix and are left out.
+    """
+    taken = mix(docs, weights, most, seed).where("taken > 0").select("doc_id", (F.col("taken") / F.col("size")).cast("int").alias("_copies")).distinct()
+    copied = docs.join(taken, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+    return copied.select(*docs.columns)

@@ -21,15 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.llm.anchors import anchor_filter, anchored_passages
 from flightdeck.llm.tables import read_table
-from flightdeck.llm.words import sequence_prints, word_prints
 
 WINDOW = 20
-ANCHOR_WORDS = 8
-FILTER_SLOTS = 1 << 27
-FILTER_PARTS = 64
-_ROWS = 1000
-_POSITION = np.uint64((1 << 26) - 1)
 
 
 class SuffixAutomaton:
@@ -112,67 +107,6 @@ class Shard:
                 yield start + begin, end - begin
 
 
-def _anchored(texts: pa.Array, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with the same anchor.
-
-    Returns the words' codes, the first word of each text, and for each run its
-    anchor, its first word and the word after its last.
-    """
-    words = word_prints(texts)
-    length = min(ANCHOR_WORDS, window)
-    prints = sequence_prints(words.prints, length)
-    codes, starts = (words.prints >> np.uint64(32)).astype(np.uint32), np.flatnonzero(words.room() >= window)
-    if not len(starts):
-        return codes, words.first, np.zeros(0, np.uint64), starts, starts
-    least, span, wanted = prints & ~_POSITION | np.arange(len(prints), dtype=np.uint64), 1, window - length + 1
-    while span * 2 <= wanted:
-        least, span = np.minimum(least[:-span], least[span:]), span * 2
-    if wanted > span:
-        least = np.minimum(least[: span - wanted], least[wanted - span :])
-    anchors = (least[starts] & _POSITION).astype(np.int64)
-    first = np.flatnonzero(np.diff(anchors, prepend=-1))
-    last = np.append(first[1:], len(starts)) - 1
-    return codes, words.first, prints[anchors[first]], starts[first], starts[last] + window
-
-
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS):
-            yield batch.slice(start, _ROWS)
-
-
-def anchor_filter(texts: DataFrame, window: int) -> np.ndarray:
-    """Bits for the slots on which more than one anchor of all documents falls.
-
-    The filter has the same size for any collection.  A fuller one lets more
-    anchors pass that occur once, which costs time but changes no result.
-    """
-    part_slots = FILTER_SLOTS // FILTER_PARTS
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = np.concatenate([_anchored(rows["text"], window)[2] for rows in _batches([batch])] or [np.zeros(0, np.uint64)])
-            found = np.sort((found % FILTER_SLOTS).astype(np.int64))
-            parts = np.split(found, np.searchsorted(found, np.arange(1, FILTER_PARTS) * part_slots))
-            yield pa.record_batch({"part": pa.array(range(FILTER_PARTS), pa.int32()), "slots": [(p % part_slots).astype(np.uint32).tobytes() for p in parts]})
-
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, found in zip(batch["part"].to_pylist(), batch["slots"], strict=True):
-                seen, times = np.unique(np.frombuffer(found.as_buffer(), np.uint32), return_counts=True)
-                total = counts.setdefault(part, np.zeros(part_slots, np.uint8))
-                total[seen] = np.minimum(total[seen] + np.minimum(times, 2), 2)
-        yield pa.record_batch({"part": pa.array(counts.keys(), pa.int32()), "slots": pa.array([np.packbits(c > 1).tobytes() for c in counts.values()], pa.binary())})
-
-    schema = "part int, slots binary"
-    rows = texts.mapInArrow(slots, schema).repartition(FILTER_PARTS, "part").mapInArrow(often, schema).collect()
-    bits = np.zeros((FILTER_PARTS, part_slots // 8), np.uint8)
-    for row in rows:
-        bits[row["part"]] = np.frombuffer(row["slots"], np.uint8)
-    return bits.reshape(-1)
-
-
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """Word spans (doc_id, start, length) covered by windows of ``window`` words that also start earlier.
 
@@ -186,22 +120,13 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     span = "doc_id long, start long, length long"
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Passages whose anchor may occur elsewhere; further copies in the same rows go without words."""
-        bits = often.value
-        for rows in _batches(batches):
-            rows = rows.sort_by("doc_id")
-            codes, first, anchors, starts, ends = _anchored(rows["text"], window)
-            slots = (anchors % FILTER_SLOTS).astype(np.int64)
-            kept = np.flatnonzero(bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
-            anchors, starts, ends = anchors[kept], starts[kept], ends[kept]
-            text = np.searchsorted(first, starts, side="right") - 1
-            ids, data, seen, found = rows["doc_id"].to_numpy()[text], codes.tobytes(), {}, []
-            offsets = starts - first[text]
-            for place, start, end in zip(zip(ids.tolist(), offsets.tolist(), strict=True), (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
-                words = data[start:end]
-                found.append(words if seen.setdefault(words, place) == place else b"")
-            anchors = np.where([bool(words) for words in found], anchors, ids.astype(np.uint64)) if found else anchors
-            yield pa.record_batch({"anchor": anchors.view(np.int64), "doc_id": pa.array(ids, pa.int64()), "start": offsets, "length": ends - starts, "passage": pa.array(found, pa.binary())})
+        """One copy of each passage; further copies in the same rows go without words."""
+        for found in anchored_passages(batches, often.value, window):
+            seen, sent = {}, []
+            for place, words in zip(zip(found.doc_ids.tolist(), found.offsets.tolist(), strict=True), found.passages(), strict=True):
+                sent.append(words if seen.setdefault(words, place) == place else b"")
+            shards = np.where(np.array([bool(words) for words in sent], bool), found.anchors.view(np.int64), found.doc_ids)
+            yield pa.record_batch({"anchor": shards, "doc_id": found.doc_ids, "start": found.offsets, "length": found.ends - found.starts, "passage": pa.array(sent, pa.binary())})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, shard = None, Shard()
