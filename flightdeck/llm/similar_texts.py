@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.components import connected_components
@@ -30,8 +30,7 @@ SIMILARITY = 80
 COUNTERS = 1 << 18
 """N-grams are counted in so many counters, to tell frequent from rare ones."""
 COUNTER_PARTS = 64
-SKETCH_BITS = 1024
-"""Bits of a document's sketch; each says whether it has an odd number of the n-grams that fall on it."""
+LEAST_SKETCH_BITS = 1024
 
 _ROWS = 1000
 
@@ -49,6 +48,29 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(arrays).view(np.int64)))
 
 
+def sketch(ngrams: np.ndarray) -> np.ndarray:
+    """Bits that say whether an odd number of n-grams falls on each, in 64-bit words.
+
+    Each n-gram that one of two sets lacks changes one bit, so the sets differ
+    in at least as many n-grams as their sketches in bits.  There are up to
+    twice as many bits as n-grams, in powers of two; folding a sketch in half
+    gives that of half the size.
+    """
+    bits = max(LEAST_SKETCH_BITS, 1 << len(ngrams).bit_length())
+    falls = (ngrams >> np.uint64(32)).astype(np.int64) % bits
+    return np.packbits((np.bincount(falls, minlength=bits) & 1).astype(np.uint8)).view(np.uint64)
+
+
+def differing_bits(a: str, b: str) -> Column:
+    """Bits in which two sketches differ, the larger one folded to the size of the other."""
+
+    def folded(own: str, other: str) -> str:
+        halves = f"zip_with(slice({own}, 1, size({own}) div 2), slice({own}, size({own}) div 2 + 1, size({own}) div 2), (x, y) -> x ^ y)"
+        return f"IF(size({own}) > size({other}), {halves}, {own})"
+
+    return F.expr(f"aggregate(zip_with({folded(a, b)}, {folded(b, a)}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+
+
 def ngram_counts(texts: DataFrame, words: int) -> np.ndarray:
     """How often the n-grams that fall on each counter occur in all documents."""
 
@@ -83,8 +105,7 @@ def ngram_sets(texts: DataFrame, words: int, similarity: int) -> DataFrame:
             sizes, prints, sketches, prefixes = np.array([len(s) for s in sets]), [], [], []
             for ngrams in sets:
                 prints.append((int(ngrams.sum()), int(mixed(ngrams).sum())))
-                odd = np.bincount((ngrams >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(odd.astype(np.uint8)).view(np.uint64))
+                sketches.append(sketch(ngrams))
                 length = len(ngrams) - (similarity * len(ngrams) + 99) // 100 + 1 if len(ngrams) else 0
                 prefixes.append(ngrams[np.lexsort((ngrams, counts[(ngrams % COUNTERS).astype(np.int64)]))[:length]])
             a, b = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64).T
@@ -107,10 +128,10 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, si
     sketches = sets.select("doc_id", "n", "sketch")
     for side in "ab":
         pairs = pairs.join(sketches.toDF(side, f"n_{side}", f"sketch_{side}"), side)
-    differing = F.expr("aggregate(zip_with(sketch_a, sketch_b, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
-    possible = differing * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
-    pairs = written(pairs.where(possible).select("a", "b", "n_a", "n_b"), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    alike = pairs.where(f"100 * least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)")
+    possible = differing_bits("sketch_a", "sketch_b") * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
+    pairs = written(alike.where(possible).select("a", "b", "n_a", "n_b"), "candidates")
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
     whole = written(texts.join(wanted, "doc_id").mapInArrow(ngrams, "doc_id long, ngrams array<long>"), "ngram-sets")
     for side in "ab":
         pairs = pairs.join(whole.toDF(side, f"ngrams_{side}"), side)
