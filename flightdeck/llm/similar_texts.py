@@ -30,7 +30,7 @@ SIMILARITY = 80
 COUNTERS = 1 << 18
 """N-grams are counted in so many counters, to tell frequent from rare ones."""
 COUNTER_PARTS = 64
-LEAST_SKETCH_BITS = 1024
+LEAST_SKETCH_BITS = 512
 
 _ROWS = 1000
 
@@ -61,14 +61,19 @@ def sketch(ngrams: np.ndarray) -> np.ndarray:
     return np.packbits((np.bincount(falls, minlength=bits) & 1).astype(np.uint8)).view(np.uint64)
 
 
+def folded(bits: np.ndarray) -> np.ndarray:
+    """A sketch folded to the least size."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, LEAST_SKETCH_BITS // 64), axis=0)
+
+
 def differing_bits(a: str, b: str) -> Column:
     """Bits in which two sketches differ, the larger one folded to the size of the other."""
 
-    def folded(own: str, other: str) -> str:
+    def fitted(own: str, other: str) -> str:
         halves = f"zip_with(slice({own}, 1, size({own}) div 2), slice({own}, size({own}) div 2 + 1, size({own}) div 2), (x, y) -> x ^ y)"
         return f"IF(size({own}) > size({other}), {halves}, {own})"
 
-    return F.expr(f"aggregate(zip_with({folded(a, b)}, {folded(b, a)}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
+    return F.expr(f"aggregate(zip_with({fitted(a, b)}, {fitted(b, a)}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
 
 
 def ngram_counts(texts: DataFrame, words: int) -> np.ndarray:
@@ -109,9 +114,9 @@ def ngram_sets(texts: DataFrame, words: int, similarity: int) -> DataFrame:
                 length = len(ngrams) - (similarity * len(ngrams) + 99) // 100 + 1 if len(ngrams) else 0
                 prefixes.append(ngrams[np.lexsort((ngrams, counts[(ngrams % COUNTERS).astype(np.int64)]))[:length]])
             a, b = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64).T
-            yield pa.record_batch({"doc_id": ids, "n": pa.array(sizes, pa.int64()), "print_a": a.copy(), "print_b": b.copy(), "sketch": _lists(sketches), "prefix": _lists(prefixes)})
+            yield pa.record_batch({"doc_id": ids, "n": pa.array(sizes, pa.int64()), "print_a": a.copy(), "print_b": b.copy(), "sketch": _lists(sketches), "folded": _lists([folded(s) for s in sketches]), "prefix": _lists(prefixes)})
 
-    return texts.mapInArrow(summarise, "doc_id long, n long, print_a long, print_b long, sketch array<long>, prefix array<long>")
+    return texts.mapInArrow(summarise, "doc_id long, n long, print_a long, print_b long, sketch array<long>, folded array<long>, prefix array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
@@ -164,10 +169,14 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
 
     labelled = shared.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group", F.coalesce("component", "doc_id"))
     mixed_ngrams = labelled.groupBy("ngram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("ngram")
-    open_ = written(labelled.join(mixed_ngrams, "ngram").select("ngram", "doc_id", "n", "place", "group"), "open-ngrams")
-    across = open_.alias("x").join(open_.alias("y"), F.expr("x.ngram = y.ngram AND x.group <> y.group AND x.doc_id < y.doc_id"))
-    across = across.where(f"100 * least(x.n, y.n) >= {similarity} * greatest(x.n, y.n)")
-    across = across.where(f"(100 + {similarity}) * (least(x.n - x.place, y.n - y.place) + least(x.place, y.place)) >= {similarity} * (x.n + y.n)")
+    open_ = labelled.join(mixed_ngrams, "ngram").join(sets.select("doc_id", "folded"), "doc_id")
+    open_ = written(open_.select("ngram", "doc_id", "n", "place", "group", "folded"), "open-ngrams")
+    bits = " + ".join(f"bit_count(x.folded[{i}] ^ y.folded[{i}])" for i in range(LEAST_SKETCH_BITS // 64))
+    possible = f"""x.ngram = y.ngram AND x.group <> y.group AND x.doc_id < y.doc_id
+        AND 100 * least(x.n, y.n) >= {similarity} * greatest(x.n, y.n)
+        AND {100 + similarity} * (least(x.n - x.place, y.n - y.place) + least(x.place, y.place)) >= {similarity} * (x.n + y.n)
+        AND {100 + similarity} * ({bits}) <= {100 - similarity} * (x.n + y.n)"""
+    across = open_.alias("x").join(open_.alias("y"), F.expr(possible))
     across = across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
     more = verified(written(across, "pairs"), sets, texts, words, similarity)
     groups = connected_components(links.union(more).toDF("root", "node"))
