@@ -9,7 +9,6 @@ into the four published tables.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -20,12 +19,14 @@ from pyspark.sql import functions as F
 from flightdeck.operators import measures
 from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS, REDUCED_FIELDS
 from flightdeck.operators.clean import clean_flights
-from flightdeck.session import job_dir, path_exists, shared_root
+from flightdeck.session import job_dir, path_exists, stable_dir
 from flightdeck.sources import lake, messages, serving
 from flightdeck.sources.tables import MESSAGE_TABLE, read_flights, read_table
 
 REPORTS = ["daily_stats", "airline_daily_stats", "origin_daily_stats", "dest_daily_stats"]
 
+MESSAGES_PER_FILE = 1_000_000
+
 _GROUP_COLUMNS = ["flight_date", "op_unique_carrier", "origin", "dest"]
 # grouping_id of each report's grouping set over _GROUP_COLUMNS (1 bits mark columns left out).
 _GROUPING_IDS = {"daily_stats": 0b0111, "airline_daily_stats": 0b0011, "origin_daily_stats": 0b0101,
@@ -102,10 +103,7 @@ def refresh_reports(flights: DataFrame, target: str, staging: str) -> DataFrame:
 
 def _published_rows(spark: SparkSession, target: str, name: str) -> int:
     """Rows of a published table, 0 if it was never published."""
-    try:
-        return serving.serving_scan(spark, target, name).count()
-    except Exception:
-        return 0
+    return serving.serving_scan(spark, target, name).count() if serving.is_published(spark, target, name) else 0
 
 
 def hourly_refresh(message_stream: DataFrame, lake_path: str, checkpoint: str, target: str,
@@ -118,34 +116,31 @@ def hourly_refresh(message_stream: DataFrame, lake_path: str, checkpoint: str, t
 
 # ------------------------------------------------------------ runnable queries
 
-def _stable_dir(spark: SparkSession, kind: str, data_dir: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "flightdeck", kind, tag)
-
-
 def message_log_folder(spark: SparkSession, data_dir: str) -> str:
-    """The message table of ``data_dir`` exported once as an ordered log a stream can read.
+    """The message table of ``data_dir`` as an ordered log a stream can read, brought up to date.
 
-    A complete export is reused; an interrupted one is left alone and a
-    fresh folder is written instead.
+    Each call appends the messages that the log does not hold yet, so streams
+    that resume from a checkpoint see new messages and nothing twice.  Which
+    ones are missing is decided by id, so an interrupted export is completed.
     """
-    folder = _stable_dir(spark, "message_log", data_dir)
-    if path_exists(spark, os.path.join(folder, "_SUCCESS")):
-        return folder
+    folder = stable_dir(spark, "message_log", data_dir)
+    table = read_table(spark, data_dir, MESSAGE_TABLE)
     if path_exists(spark, folder):
-        folder = os.path.join(folder, f"retry-{uuid.uuid4().hex}")
-    files = max(8, spark.sparkContext.defaultParallelism)
-    messages.write_message_log(read_table(spark, data_dir, MESSAGE_TABLE), folder, files)
+        logged = spark.read.schema(messages.MESSAGE_SCHEMA).parquet(folder).select("msg_id")
+        table = table.join(logged, "msg_id", "left_anti").select(*table.columns)
+    missing = table.select("msg_id").count()
+    if missing:
+        messages.write_message_log(table, folder, max(8, missing // MESSAGES_PER_FILE))
     return folder
 
 
 def refresh_daily_reports_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    target = _stable_dir(spark, "serving", data_dir)
+    target = stable_dir(spark, "serving", data_dir)
     return refresh_reports(read_flights(spark, data_dir), target, job_dir(spark, "report_staging"))
 
 
 def hourly_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = _stable_dir(spark, "hourly", data_dir)
+    root = stable_dir(spark, "hourly", data_dir)
     stream = messages.message_stream(spark, message_log_folder(spark, data_dir))
     return hourly_refresh(stream, os.path.join(root, "lake"), os.path.join(root, "checkpoint"),
                           os.path.join(root, "serving"), job_dir(spark, "report_staging"))
@@ -159,10 +154,10 @@ def replay_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the whole message log as CSV and read the archive back."""
+    """Add the messages not archived yet to the CSV archive and read the whole archive back."""
     from flightdeck.sources import archive
 
-    root = job_dir(spark, "csv_archive")
+    root = stable_dir(spark, "csv_archive", data_dir)
     stream = messages.message_stream(spark, message_log_folder(spark, data_dir))
     archive.csv_archive(stream, os.path.join(root, "archive"), os.path.join(root, "checkpoint"))
     return archive.read_archive(spark, os.path.join(root, "archive"))

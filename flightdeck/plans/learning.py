@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.ml import features, models
-from flightdeck.session import job_dir, shared_root
+from flightdeck.session import job_dir, path_exists, stable_dir
 from flightdeck.sources.tables import read_table
 
 
@@ -79,8 +78,7 @@ MODEL_LAYOUT = "v1"
 
 def delay_model_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the deployed delay model trained on ``data_dir``."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "flightdeck", "delay_model", f"{MODEL_LAYOUT}-{tag}")
+    return stable_dir(spark, f"delay_model-{MODEL_LAYOUT}", data_dir)
 
 
 def train_delay_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +89,9 @@ def train_delay_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_delay_model(spark: SparkSession, data_dir: str):
     """The deployed model of ``data_dir``, trained first if it has not been saved yet."""
     path = os.path.join(delay_model_dir(spark, data_dir), "model")
-    try:
-        return models.load_model(path)
-    except Exception:
+    if not path_exists(spark, path):
         models.training_run(_flights(spark, data_dir), delay_model_dir(spark, data_dir))
-        return models.load_model(path)
+    return models.load_model(path)
 
 
 def score_flights_report(spark: SparkSession, data_dir: str) -> DataFrame:

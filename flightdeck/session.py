@@ -8,6 +8,7 @@ session without that setting gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -45,6 +46,12 @@ def job_dir(spark: SparkSession, name: str, fresh: bool = True) -> str:
     return os.path.join(shared_root(spark), "flightdeck", name, suffix)
 
 
+def stable_dir(spark: SparkSession, kind: str, data_dir: str) -> str:
+    """The folder that every run of a job over ``data_dir``, a local path or a URI, shares."""
+    source = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    return os.path.join(shared_root(spark), "flightdeck", kind, hashlib.sha1(source.encode()).hexdigest()[:12])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists on whatever file system ``path`` names."""
     from pyspark.errors import AnalysisException

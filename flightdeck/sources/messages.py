@@ -83,7 +83,7 @@ def encode_messages(flights: DataFrame) -> DataFrame:
 
 def write_message_log(messages: DataFrame, folder: str, files: int = 8, order: str = "msg_id",
                       max_records_per_file: int = 1_000_000) -> None:
-    """Export a message log to Parquet files, cut into ``files`` ranges of ``order``.
+    """Append messages to a log of Parquet files, cut into ``files`` ranges of ``order``.
 
     Each range is further split into files of at most ``max_records_per_file``
     messages, so file size stays bounded however long the log is.  A file
@@ -91,7 +91,7 @@ def write_message_log(messages: DataFrame, folder: str, files: int = 8, order: s
     micro-batch.
     """
     (messages.repartitionByRange(files, order).sortWithinPartitions(order)
-     .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).parquet(folder))
+     .write.mode("append").option("maxRecordsPerFile", max_records_per_file).parquet(folder))
 
 
 def message_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -119,8 +119,9 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, profile:
     }
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, **profiles[profile]}
     raw = spark.readStream.format("kafka").options(**options).load()
+    headers = ["headers"] if profile == "preview" else []
     return raw.select(F.col("offset").alias("msg_id"), "topic", F.col("timestamp").alias("publish_ts"),
-                      F.col("key").alias("msg_key"), F.col("value").alias("msg_value"))
+                      F.col("key").alias("msg_key"), F.col("value").alias("msg_value"), *headers)
 
 
 def write_messages(encoded: DataFrame, folder: str) -> None:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
 from flightdeck.schema import FLIGHT_SCHEMA
 
@@ -46,11 +47,16 @@ def csv_scan(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
     """Flight records from headed CSV files, cast by name to the canonical types.
 
     Header names may be in any case.  Columns that are absent come back NULL.
+    Whole numbers may be written like ``905.0``, as exports of columns with gaps are.
     """
     raw = spark.read.option("header", True).option("inferSchema", infer_types).csv(path)
     by_lower = {c.lower(): c for c in raw.columns}
+
+    def typed(c: Column, kind: DataType) -> Column:
+        return c.try_cast("double").try_cast(kind) if isinstance(kind, IntegerType) else c.try_cast(kind)
+
     return raw.select(*[
-        (F.col(f"`{by_lower[f.name]}`").try_cast(f.dataType) if f.name in by_lower
+        (typed(F.col(f"`{by_lower[f.name]}`"), f.dataType) if f.name in by_lower
          else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in FLIGHT_SCHEMA.fields
     ])
