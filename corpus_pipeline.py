@@ -41,9 +41,9 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
     Documents of which nothing is left are dropped.
     """
-    cut = remove_repeated(docs, REPEATED_WORDS).where("cut.n_removed < cut.n_words OR cut.n_words = 0")
-    changed = F.col("cut.n_removed") > 0
-    texts = cut.withColumn("text", F.when(changed, F.col("cut.kept")).otherwise(F.col("text")))
+    cut = remove_repeated(docs, REPEATED_WORDS).where("_cut.n_removed < _cut.n_words OR _cut.n_words = 0")
+    changed = F.col("_cut.n_removed") > 0
+    texts = cut.withColumn("text", F.when(changed, F.col("_cut.kept")).otherwise(F.col("text")))
     return texts.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

@@ -167,17 +167,17 @@ def without_spans(text: Column, spans: Column) -> Column:
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with the struct ``cut``: n_words, n_removed and the ``kept`` text of each document.
+    """``docs`` with the struct ``_cut``: n_words, n_removed and the ``kept`` text of each document.
 
     Every word in a window of ``window`` words that also starts earlier in the
     collection is removed; windows are judged on the input.  Rows that share an
     id are taken for the same document.
     """
     spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
-    return docs.join(spans, "doc_id", "left").withColumn("cut", without_spans(F.col("text"), F.col("_spans"))).drop("_spans")
+    return docs.join(spans, "doc_id", "left").withColumn("_cut", without_spans(F.col("text"), F.col("_spans"))).drop("_spans")
 
 
 def unrepeated_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents after removing every passage of 20 words or more that appeared before."""
     cut = remove_repeated(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2("cut.kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "_cut.n_words", "_cut.n_removed", F.sha2("_cut.kept", 256).alias("kept_sha256"))
