@@ -26,8 +26,8 @@ LONGEST_NGRAM = 5
 MISSING = -7.0
 """Log10 relative frequency given to what a language does not have."""
 TRAINING_DOCUMENTS = 10_000
-MODEL_WORDS = 100_000
-MODEL_NGRAMS = 200_000
+MODEL_WORDS = 50_000
+MODEL_NGRAMS = 100_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -113,7 +113,8 @@ def language_of(text: Column, model: LanguageModel) -> Column:
             found = [model.decide(t, n if any(map(str.isalpha, text)) else 0) for text, t, n in zip(texts, totals, words, strict=True)]
             yield pd.DataFrame(found, columns=["lang", "score"])
 
-    return identify(F.coalesce(text, F.lit("")))
+    # Spark would otherwise run it once more for a filter on its result.
+    return identify.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
 def held_out() -> Column:

@@ -163,7 +163,8 @@ def without_spans(text: Column, spans: Column) -> Column:
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return cut(F.coalesce(text, F.lit("")), spans)
+    # Spark would otherwise run it once more for a filter on its result.
+    return cut.asNondeterministic()(F.coalesce(text, F.lit("")), spans)
 
 
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:

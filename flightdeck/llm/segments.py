@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 BLOCK_CHARS = 1_000_000
-MAX_REMEMBERED = 500_000
+MAX_REMEMBERED = 150_000
 """Segments a worker remembers; beyond that it starts afresh from the fixed ones."""
 
 _BORDER = re.compile(r"(?<=[^ \n])[ \n]")
