@@ -5,6 +5,9 @@ with the same anchor are sorted by the words that follow.  The longest match of
 a suffix is then among its neighbours, and is extended to the left, before the
 anchor, as far as the words agree.  Every shared passage of the least length
 contains an anchor at the same place, so none is missed.
+
+A batch of documents sends one copy of each passage to the place where its
+anchor is compared, so common passages do not pile up in one task.
 """
 
 from __future__ import annotations
@@ -87,9 +90,20 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     often = docs.sparkSession.sparkContext.broadcast(anchor_filter(texts, least))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One copy of each passage; further copies in the same rows go without words, as matches of the first."""
         for found in anchored_passages(batches, often.value, least):
-            at = found.at - found.starts
-            yield pa.record_batch({"anchor": found.anchors.view(np.int64), "doc_id": found.doc_ids, "start": found.offsets, "at": at, "passage": pa.array(found.passages(), pa.binary())})
+            at, doc_ids = found.at - found.starts, found.doc_ids.tolist()
+            firsts: dict[tuple[int, bytes], int] = {}
+            sent, others = [], [None] * len(doc_ids)
+            for own, key in enumerate(zip(at.tolist(), found.passages(), strict=True)):
+                first = firsts.setdefault(key, own)
+                sent.append(key[1] if first == own else b"")
+                if first != own:
+                    others[own] = doc_ids[first]
+                    others[first] = doc_ids[own] if others[first] is None else others[first]
+            # Copies need no anchor any more, so they are dealt by document.
+            groups = np.where(np.array([bool(words) for words in sent], bool), found.anchors.view(np.int64), found.doc_ids)
+            yield pa.record_batch({"anchor": groups, "doc_id": found.doc_ids, "start": found.offsets, "at": at, "length": found.ends - found.starts, "other": pa.array(others, pa.int64()), "passage": pa.array(sent, pa.binary())})
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, Suffixes()
@@ -100,7 +114,11 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
         for batch in batches:
             found = []
-            for anchor, doc_id, start, at, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            for anchor, doc_id, start, at, length, other, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if other is not None:
+                    found.append(((doc_id, start), length, (other, 0)))
+                if not words:
+                    continue
                 if anchor != current:
                     found += held.shared(least)
                     current, held = anchor, Suffixes()
@@ -108,7 +126,8 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
             yield rows(found)
         yield rows(list(held.shared(least)))
 
-    sorted_suffixes = texts.mapInArrow(suffixes, "anchor long, doc_id long, start long, at long, passage binary").repartition("anchor").sortWithinPartitions("anchor")
+    suffix = "anchor long, doc_id long, start long, at long, length long, other long, passage binary"
+    sorted_suffixes = texts.mapInArrow(suffixes, suffix).repartition("anchor").sortWithinPartitions("anchor")
     found = sorted_suffixes.mapInArrow(match, "doc_id long, start long, length long, other_doc_id long")
 
     order = Window.partitionBy("doc_id").orderBy("start", "length", "other_doc_id")
