@@ -1,9 +1,13 @@
 import math
+from collections import defaultdict
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from flightdeck.ml import features, metrics, models
+from flightdeck.ml.boosting import fit_softmax_boosting
+from flightdeck.ml.features import feature_pipeline
 from flightdeck.plans import learning
 from tests.helpers import assert_same_rows
 
@@ -158,17 +162,34 @@ def test_compare_models_reports_each_family_and_split(spark, tiny_dir):
 
 
 def test_boosting_leaf_values_are_newton_steps(spark, tiny_dir):
-    from flightdeck.ml.boosting import fit_softmax_boosting
-    from flightdeck.ml.features import feature_pipeline
-
     train, _ = models.split_rows(spark.read.parquet(f"{tiny_dir}/flight_legs.parquet"))
     assembled = feature_pipeline().fit(train).transform(train).select("features", "label")
-    # Without regularisation each leaf value is -G/H, which is also the tree's weighted-mean prediction.
-    model = fit_softmax_boosting(assembled, rounds=1, reg_lambda=0.0, min_child_weight=0.0)
-    for k, boosted in enumerate(model.trees[0]):
-        out = boosted.tree.setLeafCol("leaf").setPredictionCol("pred").transform(assembled)
-        diff = out.select(F.max(F.abs(F.col("pred") - boosted.output(F.col("leaf"))))).first()[0]
-        assert diff < 1e-9
+    model = fit_softmax_boosting(assembled, rounds=1, reg_lambda=1.0)
+    rows = assembled.collect()
+    for k, tree in enumerate(model.trees[0]):
+        # Before the first round every class has probability 1/3.
+        sums = defaultdict(lambda: [0.0, 0.0])
+        for row in rows:
+            node = 1
+            while (feature := int(tree.feature[node])) >= 0:
+                # A value lies in the first bin whose border is not below it.
+                value = row.features[feature]
+                inside = value > model.bins.borders[feature]
+                node = 2 * node + int(model.bins.first[feature] + inside.sum() > tree.bin[node])
+            sums[node][0] += 1 / 3 - (row.label == k)
+            sums[node][1] += 2 * (1 / 3) * (2 / 3)
+        assert len(sums) > 1
+        for node, (g, h) in sums.items():
+            assert h >= 1 and abs(tree.value[node] + g / (h + 1.0)) < 1e-9
+
+
+def test_boosting_learns_a_made_up_rule(spark):
+    # Made-up rows, dense and sparse: the class is the sign of the first feature.
+    rows = [(Vectors.dense(x, 1.0, 0.0) if x % 2 else Vectors.sparse(3, {0: x} if x else {}), (x > 0) + (x >= 0))
+            for x in map(float, range(-20, 21)) for _ in range(5)]
+    df = spark.createDataFrame([(vector, int(label)) for vector, label in rows], ["features", "label"])
+    out = fit_softmax_boosting(df, rounds=7).transform(df)
+    assert out.where("prediction <> label").count() == 0
 
 
 def test_split_and_label_balance_match_sql(spark, small_dir, duck_small, odd_dir, duck_odd):
