@@ -26,9 +26,13 @@ def lake_rows(messages: DataFrame) -> DataFrame:
 def lake_ingest(message_stream: DataFrame, lake_path: str, checkpoint: str) -> int:
     """Drain the available messages into the lake and stop; a rerun resumes from the checkpoint.
 
-    Returns the number of micro-batches that wrote rows.
+    Rows are brought together by date before they are written, so a date gets
+    few files however many tasks read the messages; adaptive execution splits
+    dates that are too large for one task.  Returns the number of
+    micro-batches that wrote rows.
     """
-    query = (lake_rows(message_stream).writeStream.format("parquet")
+    by_date = lake_rows(message_stream).hint("rebalance", *PARTITION_COLUMNS)
+    query = (by_date.writeStream.format("parquet")
              .partitionBy(*PARTITION_COLUMNS)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

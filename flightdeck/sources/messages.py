@@ -43,24 +43,33 @@ def _field(parsed: Column, name: str, kind: str) -> Column:
     return clean if kind == "double" else clean.try_cast("int")
 
 
-def flight_columns(value: Column) -> list[Column]:
-    """The 62 canonical flight columns decoded from a message value (binary or text).
-
-    Each message is parsed once into a map of field name to text, which
-    keeps field names case-sensitive (the last field arrives under two
-    spellings).  Numbers are read as double and cast to the canonical type,
-    so ``905.0`` becomes 905; NaN (number or text) becomes NULL.  A
-    malformed or empty message gives all NULLs.
+def message_fields(value: Column) -> Column:
+    """A message value (binary or text) as a map of field name to text.
+
+    A map keeps field names case-sensitive; the last field arrives under two
+    spellings.  A malformed or empty message gives NULL.
     """
-    parsed = F.from_json(value.cast("string"), T.MapType(T.StringType(), T.StringType()),
-                         {"mode": "PERMISSIVE"})
-    return [_field(parsed, name, kind).alias(name) for name, kind in FLIGHT_FIELDS]
+    return F.from_json(value.cast("string"), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+
+
+def flight_columns(fields: Column) -> list[Column]:
+    """The 62 canonical flight columns from the field map of a message.
+
+    Numbers are read as double and cast to the canonical type, so ``905.0``
+    becomes 905; NaN (number or text) becomes NULL.
+    """
+    return [_field(fields, name, kind).alias(name) for name, kind in FLIGHT_FIELDS]
 
 
 def decode_messages(messages: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
-    """Flight rows of a message log, with the ``keep`` columns of each message in front."""
+    """Flight rows of a message log, with the ``keep`` columns of each message in front.
+
+    The map is a column of its own, so that a message is parsed once and not
+    once for each flight column.
+    """
     keep = [c for c in (keep if keep is not None else ["msg_id", "topic", "publish_ts"]) if c in messages.columns]
-    return messages.select(*keep, *flight_columns(F.col(value)))
+    parsed = messages.select(*keep, message_fields(F.col(value)).alias("_fields"))
+    return parsed.select(*keep, *flight_columns(F.col("_fields")))
 
 
 def encode_messages(flights: DataFrame) -> DataFrame:

@@ -98,6 +98,13 @@ def test_lake_ingest_resumes_without_repeats(spark, tiny_dir, tmp_path):
     assert june.where(~F.col("fl_date").startswith("6/")).count() == 0
 
 
+def test_a_date_gets_one_file_per_ingest(spark, tiny_dir, tmp_path):
+    log = _message_log(spark, tiny_dir, str(tmp_path / "log"))
+    lake.lake_ingest(messages.message_stream(spark, log), str(tmp_path / "lake"), str(tmp_path / "ck"))
+    dates = [folder for folder in (tmp_path / "lake").glob("year=*/month=*/day=*")]
+    assert dates and all(len(list(folder.glob("*.parquet"))) == 1 for folder in dates)
+
+
 def test_hourly_refresh_matches_reports_over_the_lake(spark, tiny_dir, tmp_path):
     log = _message_log(spark, tiny_dir, str(tmp_path / "log"))
     args = (str(tmp_path / "lake"), str(tmp_path / "ck"), str(tmp_path / "serving"))

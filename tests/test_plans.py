@@ -19,6 +19,12 @@ def test_scan_prunes_columns_for_training_rows(spark, small_dir):
     assert "taxi_in" not in plan and "wheels_off" not in plan
 
 
+def test_messages_are_parsed_once(spark, small_dir):
+    from flightdeck.plans import jobs
+
+    assert _plan(jobs.decode_flight_messages_report(spark, small_dir)).count("from_json") == 1
+
+
 def test_dimensions_are_broadcast(spark, small_dir):
     assert "BroadcastHashJoin" in _plan(airlines.airline_totals_report(spark, small_dir)) or \
         "BroadcastExchange" in _plan(airlines.airline_totals_report(spark, small_dir))

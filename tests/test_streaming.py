@@ -164,6 +164,8 @@ def test_live_pipeline_board_matches_batch(spark, tiny_dir, tmp_path):
     assert conf[0] >= 1 / 3 and conf[1] <= 1
     origin = sinks.read_latest(spark, str(tmp_path / "out/origin_stats"), ["origin", "window_start"])
     assert origin.count() > 0
+    stored = sinks.read_latest(spark, str(tmp_path / "out/stored_board"), live.STORED_BOARD_KEY)
+    assert stored.count() == live.stored_live_board(want).select(*live.STORED_BOARD_KEY).distinct().count()
 
 
 def test_snapshot_and_history_over_made_up_windows(spark):
