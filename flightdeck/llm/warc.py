@@ -90,11 +90,14 @@ class ArchiveFile:
         return self.name, self.records, self.bytes
 
 
-def with_shards(pages: DataFrame, records: int) -> DataFrame:
-    """Add ``shard``: ranges of ids with about ``records`` pages each, the same for the same ids."""
+def with_shards(pages: DataFrame, records: int) -> tuple[DataFrame, int]:
+    """Add ``shard``: ranges of ids with about ``records`` pages each, the same for the same ids.
+
+    Returns the number of shards too.
+    """
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
-        return pages.withColumn("shard", F.lit(0))
+        return pages.withColumn("shard", F.lit(0)), 1
     width = (high - low) // MOST_CELLS + 1
     cell = F.floor((F.col("page_id") - low) / width).cast("int")
     counts = {row["cell"]: row["count"] for row in pages.groupBy(cell.alias("cell")).count().collect()}
@@ -104,7 +107,7 @@ def with_shards(pages: DataFrame, records: int) -> DataFrame:
             shard, filled = shard + 1, 0
         shards.append(shard)
         filled += counts.get(number, 0)
-    return pages.withColumn("shard", F.element_at(F.lit(shards), cell + 1))
+    return pages.withColumn("shard", F.element_at(F.lit(shards), cell + 1)), shard + 1
 
 
 def with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
@@ -145,9 +148,10 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
-    sharded = with_shards(with_originals(pages.select("page_id", "url", "html"), revisit_bytes), shard_records)
+    sharded, shards = with_shards(pages.select("page_id", "url", "html"), shard_records)
+    sharded = with_originals(sharded, revisit_bytes)
     text_ids = F.col("refers_to").cast("string").alias("refers_to")
-    ordered = sharded.select("shard", "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), text_ids).repartition("shard").sortWithinPartitions("shard", "page_id")
+    ordered = sharded.select("shard", "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), text_ids).repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id")
     return written(ordered.mapInPandas(write, "file string, records long, bytes long"), "warc-manifest")
 
 
