@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow.fs import FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.tables import read_table, written
@@ -90,14 +90,11 @@ class ArchiveFile:
         return self.name, self.records, self.bytes
 
 
-def with_shards(pages: DataFrame, records: int) -> tuple[DataFrame, int]:
-    """Add ``shard``: ranges of ids with about ``records`` pages each, the same for the same ids.
-
-    Returns the number of shards too.
-    """
+def shard_ranges(pages: DataFrame, records: int) -> tuple[Column, int]:
+    """The shard of a ``page_id``, and how many there are: ranges of ids with about ``records`` pages each."""
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
     if low is None:
-        return pages.withColumn("shard", F.lit(0)), 1
+        return F.lit(0), 1
     width = (high - low) // MOST_CELLS + 1
     cell = F.floor((F.col("page_id") - low) / width).cast("int")
     counts = {row["cell"]: row["count"] for row in pages.groupBy(cell.alias("cell")).count().collect()}
@@ -107,19 +104,18 @@ def with_shards(pages: DataFrame, records: int) -> tuple[DataFrame, int]:
             shard, filled = shard + 1, 0
         shards.append(shard)
         filled += counts.get(number, 0)
-    return pages.withColumn("shard", F.element_at(F.lit(shards), cell + 1)), shard + 1
+    return F.element_at(F.lit(shards), cell + 1), shard + 1
 
 
-def with_originals(pages: DataFrame, revisit_bytes: int) -> DataFrame:
-    """Add ``refers_to``: for pages whose payload an earlier page has, the smallest such id, else null.
+def revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
+    """The pages whose payload an earlier page has, by ``page_id``, and the smallest such id, ``refers_to``.
 
     Payloads shorter than ``revisit_bytes`` never refer.  Only ids and digests are grouped.
     """
     html = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha2(html, 256).alias("digest")).where(F.octet_length(html) >= revisit_bytes)
     firsts = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
-    return pages.join(revisits, "page_id", "left")
+    return digests.join(firsts, "digest").where("page_id > refers_to").select("page_id", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES, shard_records: int = SHARD_RECORDS, revisit_bytes: int = 0, date: str = UNDATED) -> DataFrame:
@@ -129,18 +125,24 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     the smallest id is stored, the others are revisits of it.  Repeated rows
     give repeated records.  The manifest has one row of file, records and bytes
     for each file.
+
+    What a page refers to travels to its shard as a row of its own, ahead of the
+    page, so that payloads are shuffled once and never joined.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        current, done = None, []
+        current, done, revisit = None, [], (None, None)
         for batch in batches:
             for row in batch.itertuples(index=False):
+                if isinstance(row.refers_to, str):
+                    revisit = row.page_id, int(row.refers_to)
+                    continue
                 if current is None or row.shard != current.shard or current.bytes >= file_bytes:
                     if current:
                         done.append(current.commit())
                     number = current.number + 1 if current and row.shard == current.shard else 0
                     current = ArchiveFile(folder, row.shard, number)
-                refers_to = None if pd.isna(row.refers_to) else int(row.refers_to)
+                refers_to = revisit[1] if revisit[0] == row.page_id else None
                 current.add(warc_record(row.page_id, row.url, row.html.encode(), refers_to, date))
         if current:
             done.append(current.commit())
@@ -148,10 +150,11 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
 
     files, root = FileSystem.from_uri(folder)
     files.create_dir(root, recursive=True)
-    sharded, shards = with_shards(pages.select("page_id", "url", "html"), shard_records)
-    sharded = with_originals(sharded, revisit_bytes)
-    text_ids = F.col("refers_to").cast("string").alias("refers_to")
-    ordered = sharded.select("shard", "page_id", "url", F.coalesce("html", F.lit("")).alias("html"), text_ids).repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id")
+    shard, shards = shard_ranges(pages, shard_records)
+    payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.lit(None).cast("string").alias("refers_to"))
+    notes = revisits(pages, revisit_bytes).select("page_id", F.col("refers_to").cast("string"))
+    rows = payloads.unionByName(notes, allowMissingColumns=True).withColumn("shard", shard)
+    ordered = rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "page_id", F.col("refers_to").asc_nulls_last())
     return written(ordered.mapInPandas(write, "file string, records long, bytes long"), "warc-manifest")
 
 
