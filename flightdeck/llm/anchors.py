@@ -20,6 +20,8 @@ from flightdeck.llm.words import sequence_prints, word_prints
 ANCHOR_WORDS = 8
 FILTER_SLOTS = 1 << 27
 FILTER_PARTS = 64
+COMMON = 256
+"""Passages from which on an anchor counts as common."""
 _ROWS = 1000
 _POSITION = np.uint64((1 << 26) - 1)
 
@@ -68,17 +70,31 @@ def anchored(rows: pa.RecordBatch, window: int) -> Passages:
     return Passages(codes, prints[at], at, begins, starts[last] + window, doc_ids, begins - words.first[text])
 
 
+class AnchorFilter(NamedTuple):
+    """Bits for the slots on which anchors fall."""
+
+    often: np.ndarray
+    """More than one."""
+    common: np.ndarray
+    """``COMMON`` or more."""
+
+
+def _holds(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1).astype(bool)
+
+
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _ROWS):
             yield batch.slice(start, _ROWS)
 
 
-def anchor_filter(texts: DataFrame, window: int) -> np.ndarray:
-    """Bits for the slots on which more than one anchor of all documents falls.
+def anchor_filter(texts: DataFrame, window: int) -> AnchorFilter:
+    """Which anchors of all documents may occur more than once, and which may be common.
 
     The filter has the same size for any collection.  A fuller one lets more
-    anchors pass that occur once, which costs time but changes no result.
+    anchors pass that occur once or seldom, which costs time but changes no
+    result.  No common anchor is missed.
     """
     part_slots = FILTER_SLOTS // FILTER_PARTS
 
@@ -94,22 +110,23 @@ def anchor_filter(texts: DataFrame, window: int) -> np.ndarray:
         for batch in batches:
             for part, found in zip(batch["part"].to_pylist(), batch["slots"], strict=True):
                 seen, times = np.unique(np.frombuffer(found.as_buffer(), np.uint32), return_counts=True)
-                total = counts.setdefault(part, np.zeros(part_slots, np.uint8))
-                total[seen] = np.minimum(total[seen] + np.minimum(times, 2), 2)
-        yield pa.record_batch({"part": pa.array(counts.keys(), pa.int32()), "slots": pa.array([np.packbits(c > 1).tobytes() for c in counts.values()], pa.binary())})
+                total = counts.setdefault(part, np.zeros(part_slots, np.uint16))
+                total[seen] = np.minimum(total[seen] + np.minimum(times, COMMON), COMMON)
+        bits = {name: pa.array([np.packbits(c >= least).tobytes() for c in counts.values()], pa.binary()) for name, least in (("often", 2), ("common", COMMON))}
+        yield pa.record_batch({"part": pa.array(counts.keys(), pa.int32())} | bits)
 
-    schema = "part int, slots binary"
-    rows = texts.mapInArrow(slots, schema).repartition(FILTER_PARTS, "part").mapInArrow(often, schema).collect()
-    bits = np.zeros((FILTER_PARTS, part_slots // 8), np.uint8)
-    for row in rows:
-        bits[row["part"]] = np.frombuffer(row["slots"], np.uint8)
-    return bits.reshape(-1)
+    dealt = texts.mapInArrow(slots, "part int, slots binary").repartition(FILTER_PARTS, "part")
+    bits = np.zeros((2, FILTER_PARTS, part_slots // 8), np.uint8)
+    for row in dealt.mapInArrow(often, "part int, often binary, common binary").collect():
+        bits[:, row["part"]] = [np.frombuffer(row[name], np.uint8) for name in ("often", "common")]
+    return AnchorFilter(*bits.reshape(2, -1))
 
 
-def anchored_passages(batches: Iterator[pa.RecordBatch], often: np.ndarray, window: int) -> Iterator[Passages]:
-    """Passages, in document order within a batch, whose anchor may occur elsewhere by the filter ``often``."""
+def anchored_passages(batches: Iterator[pa.RecordBatch], anchors: AnchorFilter, window: int) -> Iterator[tuple[Passages, Passages]]:
+    """Passages, in document order within a batch, whose anchor may occur elsewhere: those of rare and of common anchors."""
     for rows in _batches(batches):
         found = anchored(rows.sort_by("doc_id"), window)
         slots = (found.anchors % FILTER_SLOTS).astype(np.int64)
-        kept = np.flatnonzero(often[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1)
-        yield Passages(found.codes, *(column[kept] for column in found[1:]))
+        often, common = _holds(anchors.often, slots), _holds(anchors.common, slots)
+        rare, common = (Passages(found.codes, *(column[kept] for column in found[1:])) for kept in (often & ~common, common))
+        yield rare, common

@@ -3,12 +3,12 @@
 The collection is its own reference.  It is cut into shards by content: each
 window of words belongs to the smallest of its short word sequences, its
 anchor, and equal windows have equal anchors.  The passages around one anchor
-form one shard, small enough for a suffix automaton inside a task.  Passages
-are streamed through the automaton of those before them; where the longest
-match ending at a word reaches the window's length, the window is repeated.
+form one shard.  Passages are streamed through the automaton of those before
+them; where the longest match ending at a word reaches the window's length, the
+window is repeated.
 
-A filter of fixed size first drops anchors that occur once, and a batch sends
-one copy of each passage, so common passages do not pile up in one task.
+Anchors that occur once are dropped first, and the windows of common ones are
+compared whole, so a shard holds a bounded number of passages.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightdeck.llm.anchors import anchor_filter, anchored_passages
+from flightdeck.llm.shared_windows import Group, Spans, shared_spans
 from flightdeck.llm.tables import read_table
 
 WINDOW = 20
@@ -82,17 +81,19 @@ class Shard:
 
     def __init__(self) -> None:
         self.seen: dict[bytes, tuple[int, int]] = {}
-        self.automaton, self.added = SuffixAutomaton(), 0
+        self.automaton = SuffixAutomaton()
+        self.last: bytes | None = None
 
     def repeated(self, doc_id: int, start: int, passage: bytes, window: int) -> Iterator[tuple[int, int]]:
         """Start and length of the parts of the passage covered by windows seen before."""
         place = self.seen.setdefault(passage, (doc_id, start))
         if place != (doc_id, start):
             yield start, len(passage) // 4
-        elif len(self.seen) > 1:
-            for earlier in list(self.seen)[self.added : -1]:
-                self.automaton.add(np.frombuffer(earlier, np.uint32).tolist())
-            self.added = len(self.seen) - 1
+        elif self.last is None:
+            self.last = passage
+        elif self.last != passage:
+            self.automaton.add(np.frombuffer(self.last, np.uint32).tolist())
+            self.last = passage
             begin = end = 0
             for at, matched in enumerate(self.automaton.matches(np.frombuffer(passage, np.uint32).tolist()), 1):
                 if matched >= window:
@@ -114,36 +115,16 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Spans of a document may overlap.  Null texts and texts shorter than a window
     have none.
     """
-    texts = docs.select("doc_id", "text")
-    often = docs.sparkSession.sparkContext.broadcast(anchor_filter(texts, window))
-    passage = "anchor long, doc_id long, start long, length long, passage binary"
-    span = "doc_id long, start long, length long"
-
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One copy of each passage; further copies in the same rows go without words."""
-        for found in anchored_passages(batches, often.value, window):
-            seen, sent = {}, []
-            for place, words in zip(zip(found.doc_ids.tolist(), found.offsets.tolist(), strict=True), found.passages(), strict=True):
-                sent.append(words if seen.setdefault(words, place) == place else b"")
-            shards = np.where(np.array([bool(words) for words in sent], bool), found.anchors.view(np.int64), found.doc_ids)
-            yield pa.record_batch({"anchor": shards, "doc_id": found.doc_ids, "start": found.offsets, "length": found.ends - found.starts, "passage": pa.array(sent, pa.binary())})
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, shard = None, Shard()
-        for batch in batches:
-            found = []
-            for anchor, doc_id, start, length, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if not words:
-                    found.append((doc_id, start, length))
-                    continue
-                if anchor != current:
-                    current, shard = anchor, Shard()
-                found += [(doc_id, *part) for part in shard.repeated(doc_id, start, words, window)]
-            columns = np.array(found, np.int64).reshape(-1, 3).T
-            yield pa.record_batch(dict(zip(["doc_id", "start", "length"], map(np.ascontiguousarray, columns), strict=True)))
-
-    sharded = texts.mapInArrow(passages, passage).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
-    return sharded.mapInArrow(match, span)
+
+    def compare(group: Group) -> Spans:
+        found, current, shard = [], None, Shard()
+        for anchor, doc_id, start, words in zip(group.anchors.tolist(), group.doc_ids.tolist(), group.starts.tolist(), group.passages, strict=True):
+            if anchor != current:
+                current, shard = anchor, Shard()
+            found += [(doc_id, *part) for part in shard.repeated(doc_id, start, words, window)]
+        return Spans(*np.array(found, np.int64).reshape(-1, 3).T.copy(), np.ones(len(found), bool))
+
+    return shared_spans(docs, window, compare).where("repeated").drop("repeated")
 
 
 def without_spans(text: Column, spans: Column) -> Column:
@@ -167,6 +148,12 @@ def without_spans(text: Column, spans: Column) -> Column:
     return cut.asNondeterministic()(F.coalesce(text, F.lit("")), spans)
 
 
+def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """``docs`` with the struct ``_cut``: n_words, n_removed and the ``kept`` text outside ``spans`` (doc_id, start, length)."""
+    found = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
+    return docs.join(found, "doc_id", "left").withColumn("_cut", without_spans(F.col("text"), F.col("_spans"))).drop("_spans")
+
+
 def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """``docs`` with the struct ``_cut``: n_words, n_removed and the ``kept`` text of each document.
 
@@ -174,8 +161,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     collection is removed; windows are judged on the input.  Rows that share an
     id are taken for the same document.
     """
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("_spans"))
-    return docs.join(spans, "doc_id", "left").withColumn("_cut", without_spans(F.col("text"), F.col("_spans"))).drop("_spans")
+    return cut_spans(docs, repeated_spans(docs, window))
 
 
 def unrepeated_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:

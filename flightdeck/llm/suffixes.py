@@ -13,6 +13,7 @@ anchor is compared, so common passages do not pile up in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +92,7 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One copy of each passage; further copies in the same rows go without words, as matches of the first."""
-        for found in anchored_passages(batches, often.value, least):
+        for found in chain.from_iterable(anchored_passages(batches, often.value, least)):
             at, doc_ids = found.at - found.starts, found.doc_ids.tolist()
             firsts: dict[tuple[int, bytes], int] = {}
             sent, others = [], [None] * len(doc_ids)
