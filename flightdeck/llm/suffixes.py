@@ -1,142 +1,74 @@
-"""Finding long passages that documents share, with sparse suffix arrays.
+"""Finding long passages that documents share, with suffix arrays.
 
-Only suffixes that begin at an anchor are kept, a few in a hundred.  Suffixes
-with the same anchor are sorted by the words that follow.  The longest match of
-a suffix is then among its neighbours, and is extended to the left, before the
-anchor, as far as the words agree.  Every shared passage of the least length
-contains an anchor at the same place, so none is missed.
-
-A batch of documents sends one copy of each passage to the place where its
-anchor is compared, so common passages do not pile up in one task.
+Passages with the same anchor meet in one task.  Their suffixes are sorted by
+as many words as a shared passage has at least; equal ones are then neighbours,
+and the first of them in document order is the original.  Sorting takes a few
+passes over the words, however many passages have an anchor in common.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightdeck.llm.anchors import anchor_filter, anchored_passages
+from flightdeck.llm.repeated_text import cut_spans
+from flightdeck.llm.shared_windows import Group, Spans, copies, joined, shared_spans, window_places
 from flightdeck.llm.tables import read_table
 
 LEAST_WORDS = 50
 
-Place = tuple[int, int]
-"""A document and a word in it."""
-
-
-def common(a: np.ndarray, b: np.ndarray) -> int:
-    """Leading elements that two arrays share."""
-    length = min(len(a), len(b))
-    differ = a[:length] != b[:length]
-    return int(differ.argmax()) if differ.any() else length
-
-
-class Suffixes:
-    """The distinct suffixes at one anchor, each with the words before it."""
-
-    def __init__(self) -> None:
-        self.first: dict[tuple[int, bytes], Place] = {}
-        self.copied: set[tuple[int, bytes]] = set()
 
-    def add(self, at: int, words: bytes, place: Place) -> Iterator[tuple[Place, int, Place]]:
-        """Take in a passage with the anchor at word ``at``; yield matches of whole passages."""
-        key = (at, words)
-        first = self.first.setdefault(key, place)
-        if first != place:
-            yield place, len(words) // 4, first
-            if key not in self.copied:
-                self.copied.add(key)
-                yield first, len(words) // 4, place
+def suffix_ranks(words: np.ndarray, depth: int) -> np.ndarray:
+    """Ranks of the suffixes that have ``depth`` words, by those words; equal ones share a rank.
 
-    def shared(self, least: int) -> Iterator[tuple[Place, int, Place]]:
-        """Matches of at least ``least`` words: place, length and the other place."""
-        if len(self.first) < 2:
-            return
-        passages = [(np.frombuffer(words, np.uint32), at, place) for (at, words), place in self.first.items()]
-        passages.sort(key=lambda passage: passage[0][passage[1] :].astype(">u4").tobytes())
-        after = [words[at:] for words, at, _ in passages]
-        before = [words[:at][::-1] for words, at, _ in passages]
-        agree = [common(a, b) for a, b in zip(after, after[1:], strict=False)]
-        for own, (words, at, place) in enumerate(passages):
-            low, high = at, at
-            for step in (-1, 1):
-                other, right = own + step, len(words)
-                while 0 <= other < len(passages) and (low > 0 or high < len(words)):
-                    right = min(right, agree[min(other, other - step)])
-                    if right + at < least:
-                        break
-                    left = common(before[own], before[other])
-                    if left + right >= least and (at - left < low or at + right > high):
-                        low, high = min(low, at - left), max(high, at + right)
-                        _, other_at, (doc_id, start) = passages[other]
-                        yield (place[0], place[1] + at - left), left + right, (doc_id, start + other_at - left)
-                    other += step
+    Each pass ranks twice as many words, from the ranks of both halves (Manber
+    and Myers, 1990).
+    """
+    ranks, done = np.unique(words, return_inverse=True)[1], 1
+    while done < depth:
+        step = min(done, depth - done)
+        ranks = np.unique(ranks[:-step] * len(words) + ranks[step:], return_inverse=True)[1]
+        done += step
+    return ranks
+
+
+def shared_in_group(group: Group, least: int) -> Spans:
+    """Spans of the group's passages covered by ``least`` words that stand elsewhere too."""
+    if not group.passages:
+        return Spans(group.doc_ids, group.starts, group.starts, group.copied)
+    ends = np.cumsum([len(words) // 4 for words in group.passages])
+    begins = np.concatenate([[0], ends[:-1]])
+    which, at = window_places(begins, ends, least)
+    ranks = suffix_ranks(np.frombuffer(b"".join(group.passages), np.uint32), least)[at]
+    doc_ids, starts = group.doc_ids[which], group.starts[which] + at - begins[which]
+    order = np.lexsort((starts, doc_ids, ranks))
+    new = np.diff(ranks[order], prepend=-1) != 0
+    firsts = np.empty(len(order), np.int64)
+    firsts[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    later, copied = copies(firsts, doc_ids, starts)
+    copied[firsts[group.copied[which] & ~later]] = True
+    found = np.flatnonzero(later | copied)
+    return joined(doc_ids[found], starts[found], later[found], least)
 
 
 def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Passages of at least ``least`` words that stand elsewhere in the collection too.
 
     Takes doc_id and text.  Returns doc_id, start and length in words of each
-    longest stretch made of such passages, first occurrences included, and
-    other_doc_id, the smallest document found to share some of it (the same one
-    where a document repeats itself).  Documents without such passages, null
-    texts and short ones have no rows.  Rows with the same id are one document.
+    longest stretch made of such passages, and ``repeated``: true where they also
+    stand earlier (in a document with a smaller id, or before in the same one),
+    false for first occurrences.  Stretches of both kinds may overlap.  Documents
+    without such passages, null texts and short ones have no rows.  Rows with the
+    same id are one document.
     """
-    texts = docs.select("doc_id", "text")
-    often = docs.sparkSession.sparkContext.broadcast(anchor_filter(texts, least))
-
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One copy of each passage; further copies in the same rows go without words, as matches of the first."""
-        for found in chain.from_iterable(anchored_passages(batches, often.value, least)):
-            at, doc_ids = found.at - found.starts, found.doc_ids.tolist()
-            firsts: dict[tuple[int, bytes], int] = {}
-            sent, others = [], [None] * len(doc_ids)
-            for own, key in enumerate(zip(at.tolist(), found.passages(), strict=True)):
-                first = firsts.setdefault(key, own)
-                sent.append(key[1] if first == own else b"")
-                if first != own:
-                    others[own] = doc_ids[first]
-                    others[first] = doc_ids[own] if others[first] is None else others[first]
-            # Copies need no anchor any more, so they are dealt by document.
-            groups = np.where(np.array([bool(words) for words in sent], bool), found.anchors.view(np.int64), found.doc_ids)
-            yield pa.record_batch({"anchor": groups, "doc_id": found.doc_ids, "start": found.offsets, "at": at, "length": found.ends - found.starts, "other": pa.array(others, pa.int64()), "passage": pa.array(sent, pa.binary())})
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, Suffixes()
-
-        def rows(found: list[tuple[Place, int, Place]]) -> pa.RecordBatch:
-            columns = np.array([(doc_id, start, length, other) for (doc_id, start), length, (other, _) in found], np.int64).reshape(-1, 4).T
-            return pa.record_batch(dict(zip(["doc_id", "start", "length", "other_doc_id"], map(np.ascontiguousarray, columns), strict=True)))
-
-        for batch in batches:
-            found = []
-            for anchor, doc_id, start, at, length, other, words in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if other is not None:
-                    found.append(((doc_id, start), length, (other, 0)))
-                if not words:
-                    continue
-                if anchor != current:
-                    found += held.shared(least)
-                    current, held = anchor, Suffixes()
-                found += held.add(at, words, (doc_id, start))
-            yield rows(found)
-        yield rows(list(held.shared(least)))
-
-    suffix = "anchor long, doc_id long, start long, at long, length long, other long, passage binary"
-    sorted_suffixes = texts.mapInArrow(suffixes, suffix).repartition("anchor").sortWithinPartitions("anchor")
-    found = sorted_suffixes.mapInArrow(match, "doc_id long, start long, length long, other_doc_id long")
-
-    order = Window.partitionBy("doc_id").orderBy("start", "length", "other_doc_id")
+    found = shared_spans(docs, least, lambda group: shared_in_group(group, least))
+    order = Window.partitionBy("doc_id", "repeated").orderBy("start", "length")
     reached = F.max(F.col("start") + F.col("length")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = found.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    stretches = apart.withColumn("stretch", F.sum("apart").over(order)).groupBy("doc_id", "stretch")
-    merged = stretches.agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"), F.min("other_doc_id").alias("other_doc_id"))
-    return merged.select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "other_doc_id")
+    stretches = apart.withColumn("stretch", F.sum("apart").over(order)).groupBy("doc_id", "repeated", "stretch")
+    merged = stretches.agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("end"))
+    return merged.select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "repeated")
 
 
 def shared_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
