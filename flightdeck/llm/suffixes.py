@@ -1,4 +1,4 @@
-"""Finding long passages that documents share, with suffix arrays.
+"""Finding and removing long passages that documents share, with suffix arrays.
 
 Passages with the same anchor meet in one task.  Their suffixes are sorted by
 as many words as a shared passage has at least; equal ones are then neighbours,
@@ -52,6 +52,10 @@ def shared_in_group(group: Group, least: int) -> Spans:
     return joined(doc_ids[found], starts[found], later[found], least)
 
 
+def _spans(docs: DataFrame, least: int) -> DataFrame:
+    return shared_spans(docs, least, lambda group: shared_in_group(group, least))
+
+
 def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """Passages of at least ``least`` words that stand elsewhere in the collection too.
 
@@ -62,7 +66,7 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     without such passages, null texts and short ones have no rows.  Rows with the
     same id are one document.
     """
-    found = shared_spans(docs, least, lambda group: shared_in_group(group, least))
+    found = _spans(docs, least)
     order = Window.partitionBy("doc_id", "repeated").orderBy("start", "length")
     reached = F.max(F.col("start") + F.col("length")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     apart = found.withColumn("apart", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
@@ -71,6 +75,16 @@ def shared_passages(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     return merged.select("doc_id", "start", (F.col("end") - F.col("start")).alias("length"), "repeated")
 
 
-def shared_passages_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of 50 words or more that stands in more than one place of the documents."""
-    return shared_passages(read_table(spark, data_dir, "documents"))
+def remove_shared(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
+    """``docs`` with the struct ``_cut``: n_words, n_removed and the ``kept`` text of each document.
+
+    Of every passage of at least ``least`` words that stands in several places,
+    the first one stays and the others are removed.
+    """
+    return cut_spans(docs, _spans(docs, least).where("repeated"))
+
+
+def unshared_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, with every passage of 50 words or more kept only where it stands first."""
+    cut = remove_shared(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "_cut.n_words", "_cut.n_removed", F.sha2("_cut.kept", 256).alias("kept_sha256"))
