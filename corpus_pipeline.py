@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.llm.language import UNDETERMINED, language_of, train
 from flightdeck.llm.mixing import mixed_copies
-from flightdeck.llm.packing import pack_documents
+from flightdeck.llm.packing import pack_tokens
 from flightdeck.llm.repeated_text import remove_repeated
 from flightdeck.llm.similar_texts import similar_groups
 from flightdeck.llm.tables import read_table, written
@@ -53,8 +53,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Where each document lies in sequences of 4096 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Sequences of 4096 tokens: the token ids of each document and where they lie."""
+    return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [

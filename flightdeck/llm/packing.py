@@ -291,6 +291,15 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     return pack(written(checked, "token-pieces"), capacity)
 
 
+def pack_tokens(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY) -> DataFrame:
+    """The packed sequences themselves: each piece with its place and its token ``ids``.
+
+    The ids of a sequence are those of its pieces by ``offset``.  Documents may
+    be repeated.
+    """
+    return pack(written(token_pieces(docs, tokenizer_path, capacity), "token-ids"), capacity)
+
+
 def packed_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences of 4096 tokens."""
     tokenizer_path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
