@@ -71,7 +71,8 @@ def differing_bits(a: str, b: str) -> Column:
 
     def fitted(own: str, other: str) -> str:
         halves = f"zip_with(slice({own}, 1, size({own}) div 2), slice({own}, size({own}) div 2 + 1, size({own}) div 2), (x, y) -> x ^ y)"
-        return f"IF(size({own}) > size({other}), {halves}, {own})"
+        parts = f"transform({other}, (x, i) -> aggregate(sequence(i, size({own}) - 1, size({other})), 0L, (s, j) -> s ^ {own}[j]))"
+        return f"CASE WHEN size({own}) <= size({other}) THEN {own} WHEN size({own}) = 2 * size({other}) THEN {halves} ELSE {parts} END"
 
     return F.expr(f"aggregate(zip_with({fitted(a, b)}, {fitted(b, a)}, (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x)")
 
