@@ -26,8 +26,8 @@ LONGEST_NGRAM = 5
 MISSING = -7.0
 """Log10 relative frequency given to what a language does not have."""
 TRAINING_DOCUMENTS = 10_000
-MODEL_WORDS = 50_000
-MODEL_NGRAMS = 100_000
+MODEL_WORDS = 100_000
+MODEL_NGRAMS = 200_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -63,11 +63,23 @@ class LanguageModel:
 
 
 def _frequencies(counts: DataFrame, languages: list[str], limit: int) -> dict[str, tuple[float, ...]]:
-    """Log relative frequencies of the ``limit`` most frequent keys, from rows of lang, key and n."""
-    sizes = {row["lang"]: row["n"] for row in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
-    per_key = counts.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.sum("n").alias("total"))
-    rows = per_key.orderBy(F.desc("total"), "key").limit(limit).collect()
-    return {r["key"]: tuple(math.log10(r["by"][lang] / sizes[lang]) if lang in r["by"] else MISSING for lang in languages) for r in rows}
+    """Log relative frequencies of ``limit`` keys, from rows of lang, key and n.
+
+    Keys are taken by their best rank in any language, so that languages with
+    much text do not crowd out those with little.
+    """
+    sizes, reached, ranks = dict.fromkeys(languages, 0), dict.fromkeys(languages, 0), []
+    for lang, n, keys in sorted(counts.groupBy("lang", "n").agg(F.count("*")).collect(), key=lambda row: -row["n"]):
+        reached[lang] += keys
+        ranks.append((lang, n, reached[lang]))
+        sizes[lang] += n * keys
+    ranked = counts.join(F.broadcast(counts.sparkSession.createDataFrame(ranks, "lang string, n long, rank long")), ["lang", "n"])
+    per_key = ranked.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.min("rank").alias("rank"), F.sum("n").alias("total"))
+    rows = per_key.orderBy("rank", F.desc("total"), "key").limit(limit).collect()
+    found = ((r["key"], tuple(math.log10(r["by"][lang] / sizes[lang]) if lang in r["by"] else MISSING for lang in languages)) for r in rows)
+    # Most keys are rare and have the same values as many others, so equal ones are held once.
+    held: dict[tuple[float, ...], tuple[float, ...]] = {}
+    return {key: held.setdefault(values, values) for key, values in found}
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
