@@ -37,7 +37,7 @@ UNKNOWN_LANGUAGE = "und"
 SHARD_WORDS = 1_000_000
 """Words whose n-grams a task sorts at once."""
 BLOCK_BYTES = 4_000_000
-SALTS = 16
+SALTS = 8
 """Parts that very many phrases share are looked up in so many places."""
 
 _BREAK = b"."
@@ -278,8 +278,12 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     free = lowest.join(inner, ["lang", "phrase"], "left").where(f"inside IS NULL OR 100 * inside < {contained} * a")
 
     words = counts.where("n_words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = free.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    # Each language is ranked in many parts first, and then only the best of each.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = free.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(partitions)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.join(words, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
