@@ -39,6 +39,7 @@ SHARD_WORDS = 1_000_000
 BLOCK_BYTES = 4_000_000
 SALTS = 8
 """Parts that very many phrases share are looked up in so many places."""
+RANKED_PARTS = 64
 
 _BREAK = b"."
 _ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -278,9 +279,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COU
     free = lowest.join(inner, ["lang", "phrase"], "left").where(f"inside IS NULL OR 100 * inside < {contained} * a")
 
     words = counts.where("n_words = 0").groupBy("lang").agg(F.sum("n").alias("n"))
-    # Each language is ranked in many parts first, and then only the best of each.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = free.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(partitions)))
+    # Each language is ranked in parts first, and then only the best of each.
+    ranked = free.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS)))
     for group in (["lang", "part"], ["lang"]):
         order = Window.partitionBy(*group).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
         ranked = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -17,8 +17,9 @@ import codecs
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -32,7 +33,8 @@ from flightdeck.llm.tables import read_table
 
 SPACE = "▁"
 """The character that stands for a space inside pieces."""
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1 << 19
+"""Pairs of neighbours a worker remembers; beyond that it starts afresh."""
 
 _LETTERS, _MARKS = "A-Za-zÀ-ɏ", ".,;:!?)"
 _SEGMENT = re.compile(rf" *+[{_LETTERS}]++(?![^ \n{_MARKS}])| *[^ \n]+| +|\n")
@@ -46,6 +48,17 @@ def _each_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("replace_each_byte", _each_byte)
 
 
+class Found(dict):
+    """Results of ``find`` by its argument, each found when it is first asked for."""
+
+    def __init__(self, find: Callable[[str], Any]):
+        self.find = find
+
+    def __missing__(self, key: str) -> Any:
+        self[key] = value = self.find(key)
+        return value
+
+
 class PieceTable:
     """Encodes and decodes with the pieces and scores of a BPE vocabulary with byte fallback."""
 
@@ -65,27 +78,26 @@ class PieceTable:
             if len(piece) > 1:
                 self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
-        self.merges: dict[str, tuple[bool, list[tuple[float, str, str]]]] = {}
-        self.fits = lru_cache(REMEMBERED_PAIRS)(self._fits)
+        self.merges = Found(self._merges)
+        self.fits = Found(lambda before: Found(lambda piece: self._fits(before, piece)))
+        self.tested = 0
         # If no piece goes past the end of a word or spans a line break, words encode by themselves.
         spanning = re.compile(rf"\n|[^{SPACE}]{SPACE}|[{_LETTERS}][{_MARKS}]")
         self.by_word = not any(map(spanning.search, self.ids))
         self.segments = SegmentTable(_SEGMENT.findall, lambda unknown: map(self._ids_of, unknown))
 
-    def _merged(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
+    def _merges(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
         """Whether the characters of ``piece`` merge to it, and after each merge its score and the outer symbols."""
-        if piece not in self.merges:
-            symbols, steps = list(piece), []
-            while len(symbols) > 1:
-                scores = [self.scores.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
-                best = max(scores)
-                if best == _NEVER:
-                    break
-                at = scores.index(best)
-                symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-                steps.append((best, symbols[0], symbols[-1]))
-            self.merges[piece] = len(symbols) == 1, steps
-        return self.merges[piece]
+        symbols, steps = list(piece), []
+        while len(symbols) > 1:
+            scores = [self.scores.get(a + b, _NEVER) for a, b in zip(symbols, symbols[1:])]
+            best = max(scores)
+            if best == _NEVER:
+                break
+            at = scores.index(best)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+            steps.append((best, symbols[0], symbols[-1]))
+        return len(symbols) == 1, steps
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether ``piece`` can follow the token ``before``: no merge between them ever comes first.
@@ -93,9 +105,11 @@ class PieceTable:
         The merges of both sides happen in order of score, the left side first
         among equal ones.  Nothing stands before the first token.
         """
-        if not self._merged(piece)[0] or not before:
-            return self._merged(piece)[0]
-        ahead, behind = self._merged(before)[1], self._merged(piece)[1]
+        self.tested += 1
+        whole, behind = self.merges[piece]
+        if not whole or not before:
+            return whole
+        ahead = self.merges[before][1]
         i, j, left, right = 0, 0, before[-1], piece[0]
         while True:
             next_left = ahead[i][0] if i < len(ahead) else _NEVER
@@ -117,7 +131,7 @@ class PieceTable:
         """
         last, fits = ["", *text], self.fits
         for end, (before, piece) in self.automaton.iter(text):
-            if fits(last[end - before], piece):
+            if fits[last[end - before]][piece]:
                 last[end + 1] = piece
         return last
 
@@ -134,6 +148,9 @@ class PieceTable:
         return ids.tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if self.tested > REMEMBERED_PAIRS:
+            self.fits.clear()
+            self.tested = 0
         spaced = [" " + text.replace(SPACE, " ") if text else "" for text in texts]
         parts: list[list[bytes]] = [[] for _ in texts]
         if self.by_word:
