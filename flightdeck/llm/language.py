@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from flightdeck.llm.segments import SegmentTable
 from flightdeck.llm.tables import read_table
@@ -26,32 +29,52 @@ LONGEST_NGRAM = 5
 MISSING = -7.0
 """Log10 relative frequency given to what a language does not have."""
 TRAINING_DOCUMENTS = 10_000
-MODEL_WORDS = 100_000
-MODEL_NGRAMS = 200_000
+_HASH_SEED = 42
+"""The seed of Spark's xxhash64."""
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+class Frequencies(NamedTuple):
+    """Log10 relative frequencies of strings, one column per language, by their sorted hashes."""
+
+    keys: np.ndarray
+    scores: np.ndarray
+
+    def look_up(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Which strings are known, and the rows of scores of those."""
+        keys = np.fromiter((xxh64_intdigest(s.encode(), _HASH_SEED) for s in strings), np.uint64, len(strings))
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        return known, self.scores[at[known]]
+
+
 @dataclass
 class LanguageModel:
-    """Log10 relative frequencies of words and n-grams, one value per language."""
+    """What is known of words and of n-grams, small enough to travel with every task."""
 
     languages: list[str]
-    words: dict[str, tuple[float, ...]]
-    ngrams: dict[str, tuple[float, ...]]
-
-    def word_scores(self, words: Iterable[str]) -> Iterator[tuple[float, ...]]:
-        for word in words:
-            yield self.words.get(word) or self.spelled(word)
-
-    def spelled(self, word: str) -> tuple[float, ...]:
-        """Mean scores of the known n-grams of the longest order that has any."""
-        padded = f" {word} "
+    words: Frequencies
+    ngrams: Frequencies
+
+    def word_scores(self, words: Sequence[str]) -> Iterator[tuple[float, ...]]:
+        """Scores of words; unseen ones take the mean of their known n-grams of the longest order that has any."""
+        scores = np.full((len(words), len(self.languages)), MISSING)
+        known, found = self.words.look_up(words)
+        scores[known] = found
+        left = np.flatnonzero(~known)
         for n in range(LONGEST_NGRAM, 0, -1):
-            found = [s for i in range(len(padded) - n + 1) if (s := self.ngrams.get(padded[i : i + n]))]
-            if found:
-                return tuple(sum(values) / len(found) for values in zip(*found, strict=True))
-        return (MISSING,) * len(self.languages)
+            padded = [f" {words[i]} " for i in left.tolist()]
+            owner = np.repeat(np.arange(len(left)), [max(len(word) - n + 1, 0) for word in padded])
+            known, found = self.ngrams.look_up([word[i : i + n] for word in padded for i in range(len(word) - n + 1)])
+            hits = np.bincount(owner[known], minlength=len(left))
+            spelled = hits > 0
+            for language, values in enumerate(found.T):
+                sums = np.bincount(owner[known], values, minlength=len(left))
+                scores[left[spelled], language] = sums[spelled] / hits[spelled]
+            left = left[~spelled]
+        return map(tuple, scores.tolist())
 
     def decide(self, totals: list[float], words: int) -> tuple[str, float]:
         """The best language and its share of the evidence, from summed word scores."""
@@ -62,32 +85,25 @@ class LanguageModel:
         return self.languages[totals.index(best)], 1 / sum(odds)
 
 
-def _frequencies(counts: DataFrame, languages: list[str], limit: int) -> dict[str, tuple[float, ...]]:
-    """Log relative frequencies of ``limit`` keys, from rows of lang, key and n.
-
-    Keys are taken by their best rank in any language, so that languages with
-    much text do not crowd out those with little.
-    """
-    sizes, reached, ranks = dict.fromkeys(languages, 0), dict.fromkeys(languages, 0), []
-    for lang, n, keys in sorted(counts.groupBy("lang", "n").agg(F.count("*")).collect(), key=lambda row: -row["n"]):
-        reached[lang] += keys
-        ranks.append((lang, n, reached[lang]))
-        sizes[lang] += n * keys
-    ranked = counts.join(F.broadcast(counts.sparkSession.createDataFrame(ranks, "lang string, n long, rank long")), ["lang", "n"])
-    per_key = ranked.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"), F.min("rank").alias("rank"), F.sum("n").alias("total"))
-    rows = per_key.orderBy("rank", F.desc("total"), "key").limit(limit).collect()
-    found = ((r["key"], tuple(math.log10(r["by"][lang] / sizes[lang]) if lang in r["by"] else MISSING for lang in languages)) for r in rows)
-    # Most keys are rare and have the same values as many others, so equal ones are held once.
-    held: dict[tuple[float, ...], tuple[float, ...]] = {}
-    return {key: held.setdefault(values, values) for key, values in found}
+def _frequencies(counts: DataFrame, languages: list[str]) -> Frequencies:
+    """Log relative frequencies from rows of lang, key and n."""
+    by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
+    table = counts.groupBy("key").agg(F.xxhash64("key").alias("hash"), *by_language).drop("key").toArrow()
+    keys = table["hash"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    found = np.column_stack([table[f"n{i}"].to_numpy()[order] for i in range(len(languages))]) if languages else np.zeros((0, 0))
+    with np.errstate(divide="ignore"):
+        scores = np.log10(found / np.maximum(found.sum(axis=0), 1))
+    return Frequencies(keys[order], np.where(found > 0, scores, MISSING).astype(np.float32))
 
 
 def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit the model on ``text`` and ``lang`` of a sample of about ``documents`` rows.
 
-    The sample is drawn by a hash of the text, so reruns agree.  Rows with a
-    null text or language are left out; without any row nothing is learned and
-    every text is undetermined.
+    The sample is drawn by a hash of the text, so reruns agree, and bounds the
+    size of the model, which has all of its words and n-grams.  Rows with a null
+    text or language are left out; without any row nothing is learned and every
+    text is undetermined.
     """
     usable = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     parts = 1_000_000
@@ -99,7 +115,7 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageM
     spelled = counts.select("lang", "n", F.concat(F.lit(" "), "key", F.lit(" ")).alias("word"))
     ngrams = F.flatten(F.array(*[F.expr(f"transform(sequence(1, greatest(length(word) - {n - 1}, 1)), i -> substring(word, i, {n}))") for n in range(1, LONGEST_NGRAM + 1)]))
     by_ngram = spelled.select("lang", "n", F.explode(ngrams).alias("key")).groupBy("lang", "key").agg(F.sum("n").alias("n"))
-    model = LanguageModel(languages, _frequencies(counts, languages, MODEL_WORDS), _frequencies(by_ngram, languages, MODEL_NGRAMS))
+    model = LanguageModel(languages, _frequencies(counts, languages), _frequencies(by_ngram, languages))
     counts.unpersist()
     return model
 
