@@ -4,8 +4,10 @@ A source's target divided by its size says how often each of its words should
 appear.  The whole part of that ratio is certain: every document is copied so
 often.  For the rest, documents are ranked by their random odds divided by
 their inclusion odds (Rosén, 1997) and taken in that order until the source's
-remaining words are reached.  The longer documents of a source are drawn first
-and the shorter ones fill what they leave, so totals come close to the targets.
+remaining words are reached.  Longer documents have more context to learn from,
+so they are likelier to be taken: the inclusion probability grows with the number
+of binary digits of the length.  They are drawn first and the shorter ones fill
+what they leave, so totals come close to the targets.
 
 Only the documents around a source's cut-off are ever ranked one by one; the
 others are settled by sums over ranges of the ranking value.
@@ -36,19 +38,27 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
     Sources in code point order, null last, take the weights in turn and share
     the words of all of them.  No target exceeds ``most`` times its source; what
-    it cannot take goes to the others by weight: sources fill up to a common level,
-    which is the highest that any number of full sources leaves to the rest.  The
-    windows run over one row for each source.
+    it cannot take goes to the others by weight.  The windows run over one row
+    for each source.
     """
     turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weighted = sizes.withColumn("_weight", F.element_at(F.array(*map(F.lit, weights)), (turn % len(weights) + 1).cast("int")).cast("double"))
-    weighted = weighted.withColumn("_most", F.lit(float(most)) * F.col("source_size"))
-    filling = Window.orderBy(F.col("_most") / F.col("_weight"), F.col("source").asc_nulls_last())
+    weighted = weighted.withColumn("_most", F.lit(float(most)) * F.col("source_size")).withColumn("_all", F.sum("source_size").over(Window.partitionBy()))
+    return fill_by_weight(weighted, [], "source").select("source", "source_size", F.col("_filled").alias("target"))
+
+
+def fill_by_weight(rows: DataFrame, group: list[str], tie: str) -> DataFrame:
+    """Share out ``_all`` of each group by ``_weight``, with no row above its ``_most``, as ``_filled``.
+
+    Rows fill up to a common level, which is the highest that any number of full
+    rows leaves to the rest.
+    """
+    filling = Window.partitionBy(*group).orderBy(F.col("_most") / F.col("_weight"), F.col(tie).asc_nulls_last())
     before, onward = filling.rowsBetween(Window.unboundedPreceding, -1), filling.rowsBetween(0, Window.unboundedFollowing)
-    left = F.sum("source_size").over(Window.partitionBy()) - F.coalesce(F.sum("_most").over(before), F.lit(0.0))
-    levels = weighted.withColumn("_level", left / F.sum("_weight").over(onward))
-    level = F.max("_level").over(Window.partitionBy())
-    return levels.select("source", "source_size", F.least(F.col("_most"), level * F.col("_weight")).alias("target"))
+    left = F.col("_all") - F.coalesce(F.sum("_most").over(before), F.lit(0.0))
+    levels = rows.withColumn("_level", left / F.sum("_weight").over(onward))
+    level = F.max("_level").over(Window.partitionBy(*group))
+    return levels.withColumn("_filled", F.least(F.col("_most"), level * F.col("_weight")))
 
 
 def cut_off(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -75,14 +85,26 @@ def cut_off(drawn: DataFrame, budgets: DataFrame) -> DataFrame:
     return found.select("t.source", F.coalesce("at", everything).alias("at")).select("source", "at.cut", "at.taken")
 
 
-def _with_ratio(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
-    """Documents with their source's target, whole copies and ranking value."""
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.greatest("source_size", F.lit(1))).otherwise(0.0)
+def inclusion_odds(known: DataFrame) -> DataFrame:
+    """Per source and size class the inclusion probability ``p``, from documents with their source's ``part``.
+
+    ``part`` is the share of the source's words to draw.  The expected words of
+    all classes add up to it, and ``p`` is in proportion to the class number
+    unless that would be above 1.  Also returns the class's ``words`` and those
+    ``expected``; there are a few dozen rows for each source.
+    """
+    classes = known.groupBy("source", "source_size", "part", "class").agg(F.sum("size").alias("words")).where("words > 0")
+    weighted = classes.selectExpr("*", "CAST(class * words AS double) AS _weight", "CAST(words AS double) AS _most", "part * source_size AS _all")
+    shared = fill_by_weight(weighted, ["source"], "class")
+    return shared.selectExpr("source", "source_size", "class", "words", "_filled AS expected", "least(_filled / words, 1D) AS p")
+
+
+def with_ranking_value(known: DataFrame, odds: DataFrame, seed: int) -> DataFrame:
+    """Documents with the value by which they are drawn: random odds over inclusion odds, as an integer."""
     random = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) + 0.5) / float(1 << 53)
-    joined = sizes.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source"))
-    known = joined.select("doc_id", "d.source", "size", "source_size", "target", F.floor(ratio).alias("copies"), (ratio - F.floor(ratio)).alias("p"), random.alias("u"))
+    joined = known.alias("d").join(odds.alias("o"), F.expr("d.source <=> o.source AND d.class = o.class"))
     value = F.expr("u * (1 - p) / (u * (1 - p) + (1 - u) * p)") * float((1 << VALUE_BITS) - 1)
-    return known.withColumn("value", F.floor(value)).drop("u")
+    return joined.select("d.*", "p", "short", random.alias("u")).withColumn("value", F.floor(value)).drop("u", "p")
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES, seed: int = 0) -> DataFrame:
@@ -95,21 +117,18 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
     """
     sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
-    drawn = _with_ratio(sizes, written(targets, "source-targets"), seed)
-
-    # Documents are classed by the bits of their size; the smallest classes that hold enough words are short.
-    size_class = F.length(F.bin("size"))
-    classes = drawn.groupBy("source", "source_size", "p", size_class.alias("class")).agg(F.sum("size").alias("words"))
-    below = F.coalesce(F.sum("words").over(Window.partitionBy("source").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    classes = classes.withColumn("short", below < SHORT_SHARE * F.col("source_size"))
-    strata = classes.groupBy("source").agg(
-        F.max(F.when(F.col("short"), F.col("class"))).alias("short_class"),
-        (F.first("p") * F.first("source_size")).alias("budget"),
-        (F.first("p") * F.sum(F.when(~F.col("short"), F.col("words")).otherwise(0))).alias("long_budget"),
+    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.greatest("source_size", F.lit(1))).otherwise(0.0)
+    joined = sizes.alias("d").join(written(targets, "source-targets").alias("t"), F.expr("d.source <=> t.source"))
+    known = joined.select(
+        "doc_id", "d.source", "size", "source_size", "target", F.floor(ratio).alias("copies"), (ratio - F.floor(ratio)).alias("part"), F.length(F.bin("size")).alias("class")
     )
-    strata = written(strata, "mix-strata")
-    ranked = drawn.alias("d").join(strata.alias("s"), F.expr("d.source <=> s.source"))
-    ranked = ranked.select("d.*", (size_class <= F.coalesce("short_class", F.lit(0))).alias("short"))
+
+    # The smallest classes that hold enough words are short.
+    smaller = Window.partitionBy("source").orderBy("class").rowsBetween(Window.unboundedPreceding, -1)
+    short = F.coalesce(F.sum("words").over(smaller), F.lit(0)) < SHORT_SHARE * F.col("source_size")
+    odds = written(inclusion_odds(known).withColumn("short", short), "inclusion-odds")
+    strata = odds.groupBy("source").agg(F.sum("expected").alias("budget"), F.sum(F.when(F.col("short"), 0.0).otherwise(F.col("expected"))).alias("long_budget"))
+    ranked = with_ranking_value(known.where("size > 0"), odds, seed)
 
     long_cut = written(cut_off(ranked.where("NOT short"), strata.selectExpr("source", "long_budget AS budget")), "mix-long")
     left = strata.alias("s").join(long_cut.alias("l"), F.expr("s.source <=> l.source"), "left")
@@ -119,7 +138,8 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_CO
 
     decided = ranked.alias("r").join(cuts.alias("c"), F.expr("r.source <=> c.source AND r.short = c.short"))
     copies = F.col("copies") + (F.col("value") <= F.col("cut")).cast("long")
-    return decided.select("doc_id", "size", "source_size", "target", (F.col("size") * F.least(copies, F.lit(most))).alias("taken"))
+    taken = decided.select("doc_id", "size", "source_size", "target", (F.col("size") * F.least(copies, F.lit(most))).alias("taken"))
+    return taken.union(known.where("size = 0").selectExpr("doc_id", "size", "source_size", "target", "0L AS taken"))
 
 
 def mixed_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:

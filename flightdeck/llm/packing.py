@@ -12,6 +12,10 @@ histogram, whatever the number of documents:
    a run of neighbours in length order, so the plan stays a short list of runs.
 4. Small pieces go, longest first, where they leave the least room.
 
+Few groups fill sequences best where several large pieces share one, many groups
+where hardly any two do, so plans with different numbers of groups are made and
+the one with the fewest sequences is kept.
+
 Spark numbers the pieces of each length and looks up their places in the plan.
 """
 
@@ -37,8 +41,8 @@ from flightdeck.llm.tables import read_table, written
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-GROUPS = 32
-"""Groups of equal size into which the large pieces are rounded."""
+GROUPS = (32, 128, 512, 0)
+"""Numbers of equal groups into which large pieces are rounded; 0 leaves all of them to the best fit."""
 LARGE_SHARE = 8
 """Pieces longer than the capacity divided by this are large."""
 ROWS_PER_NUMBERING = 50_000
@@ -62,7 +66,7 @@ class Run(NamedTuple):
 class Plan:
     """Places for a histogram of piece lengths; see the module's description."""
 
-    def __init__(self, counts: dict[int, int], capacity: int):
+    def __init__(self, counts: dict[int, int], capacity: int, groups: int):
         self.capacity = capacity
         self.left = {length: n for length, n in counts.items() if n}
         self.ranks = dict.fromkeys(self.left, 0)
@@ -71,7 +75,8 @@ class Plan:
         self.open: list[tuple[int, int, int]] = []
         """Room, first sequence and number of sequences, least room first."""
         large = sorted((length for length in self.left if length * LARGE_SHARE > capacity), reverse=True)
-        self._place_large(large)
+        if groups:
+            self._place_large(large, groups)
         for length in sorted(self.left, reverse=True):
             self._place_small(length)
 
@@ -82,9 +87,9 @@ class Plan:
         if not self.left[length]:
             del self.left[length]
 
-    def _place_large(self, lengths: list[int]) -> None:
+    def _place_large(self, lengths: list[int], group_count: int) -> None:
         total = sum(self.left[length] for length in lengths)
-        size = -(-total // GROUPS) or 1
+        size = -(-total // group_count) or 1
         groups: list[list[list[int]]] = []
         """Per group its lengths and how many pieces have them, longest first."""
         room = 0
@@ -151,6 +156,11 @@ class Plan:
                 insort(self.open, (room, first + filled, n - filled))
 
 
+def best_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """The plan with the fewest sequences, over all numbers of groups."""
+    return min((Plan(counts, capacity, groups) for groups in GROUPS), key=lambda plan: plan.sequences)
+
+
 def fullest(lengths: list[int], amounts: list[int], capacity: int) -> list[int]:
     """Indices of the lengths, repeats included, that fill a sequence best.
 
@@ -262,7 +272,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     numbered = pieces.groupBy("length").count()
     histogram = {row["length"]: row["count"] for row in numbered.collect()}
-    plan = Plan(histogram, capacity)
+    plan = best_plan(histogram, capacity)
     salts = 1 + sum(histogram.values()) // ROWS_PER_NUMBERING
     salted = pieces.withColumn("_salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(16 * salts)))
     before = Window.partitionBy("length").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
