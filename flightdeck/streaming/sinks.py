@@ -33,6 +33,12 @@ def batch_folder_writer(target: str) -> BatchWriter:
     return write
 
 
+def keyed_batch_writer(target: str, keys: list[str], order: str) -> BatchWriter:
+    """As ``batch_folder_writer``, with only the row of the largest ``order`` for each key of a batch."""
+    write = batch_folder_writer(target)
+    return lambda batch, batch_id: write(latest_by(batch, keys, order), batch_id)
+
+
 def flatten_window(df: DataFrame) -> DataFrame:
     """Replace a ``window`` struct column with its start, ``window_start``."""
     if "window" not in df.columns:
@@ -82,15 +88,22 @@ def output_schema(stream: DataFrame) -> StructType:
     return flatten_window(stream).schema
 
 
-def read_latest(spark: SparkSession, target: str, keys: list[str], schema: StructType | None = None) -> DataFrame:
+def latest_by(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The row of each key with the largest ``order``."""
+    values = [c for c in df.columns if c not in keys]
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(order)).alias("_row"))
+    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+
+
+def read_latest(spark: SparkSession, target: str, keys: list[str], schema: StructType | None = None,
+                order: str = "batch_id") -> DataFrame:
     """Newest row per key across the batch folders of an upserted table.
 
-    With ``schema``, a table no batch has written yet reads as empty.
+    The newest row is that of the last batch, or the one with the largest
+    ``order``, such as a message id.  With ``schema``, a table no batch has
+    written yet reads as empty.
     """
-    df = _batches(spark, target, schema)
-    values = [c for c in df.columns if c not in keys and c != "batch_id"]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
-    return latest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
+    return latest_by(_batches(spark, target, schema), keys, order).drop("batch_id")
 
 
 def read_appended(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame:
