@@ -20,7 +20,7 @@ from flightdeck.operators import measures
 from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS, REDUCED_FIELDS
 from flightdeck.operators.clean import clean_flights
 from flightdeck.session import job_dir, path_exists, stable_dir
-from flightdeck.sources import lake, messages, serving
+from flightdeck.sources import compaction, lake, messages, serving
 from flightdeck.sources.tables import MESSAGE_TABLE, read_flights, read_table
 
 REPORTS = ["daily_stats", "airline_daily_stats", "origin_daily_stats", "dest_daily_stats"]
@@ -171,6 +171,18 @@ def lake_ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, "lake"))
 
 
+def compact_lake_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a fresh lake in two runs, as hourly ingestion does, and merge its files."""
+    root = job_dir(spark, "compact_lake")
+    log, lake_path, checkpoint = (os.path.join(root, name) for name in ("log", "lake", "checkpoint"))
+    table = read_table(spark, data_dir, MESSAGE_TABLE)
+    middle = table.select(F.expr("min(msg_id) + (max(msg_id) - min(msg_id)) div 2")).first()[0]
+    for part in (table.where(F.col("msg_id") <= middle), table.where(F.col("msg_id") > middle)):
+        messages.write_message_log(part, log)
+        lake.lake_ingest(messages.message_stream(spark, log), lake_path, checkpoint)
+    return compaction.compact_lake(spark, lake_path)
+
+
 def decode_flight_messages_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the log decoded into flight columns, malformed ones as all-NULL rows."""
     return messages.decode_messages(read_table(spark, data_dir, MESSAGE_TABLE))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import with_date_parts
 from flightdeck.schema import FLIGHT_COLUMNS
+from flightdeck.sources.compaction import read_lake
 from flightdeck.sources.messages import decode_messages
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -44,7 +45,7 @@ def lake_ingest(message_stream: DataFrame, lake_path: str, checkpoint: str) -> i
 def lake_scan(spark: SparkSession, lake_path: str, start: datetime.date | str | None = None,
               end: datetime.date | str | None = None) -> DataFrame:
     """The lake as flight rows; a date range becomes predicates on the partition columns."""
-    df = spark.read.parquet(lake_path)
+    df = read_lake(spark, lake_path)
     day = F.make_date(F.col("year"), F.col("month"), F.col("day"))
     if start is not None:
         df = df.where(day >= F.lit(start).cast("date"))
