@@ -13,6 +13,8 @@ CASES = [
     (connections.missed_connections_report, connections.MISSED_CONNECTIONS_SQL),
     (watch.quarantine_messages_report, watch.QUARANTINE_MESSAGES_SQL),
     (watch.taxi_out_alerts_report, watch.TAXI_OUT_ALERTS_SQL),
+    (watch.disruption_episodes_report, watch.DISRUPTION_EPISODES_SQL),
+    (watch.turnaround_watch_report, watch.TURNAROUND_WATCH_SQL),
 ]
 
 
@@ -76,3 +78,14 @@ def test_stored_board_keeps_the_last_message_of_each_flight(spark, small_dir, tm
         batch = spark.createDataFrame(sent, "msg_id long, dep_delay double")
         write(batch.withColumns({"dest": F.lit("ATL"), "event_time": F.lit(0).cast("timestamp"), "flight_code": F.lit("AA 1")}), batch_id)
     assert [r.dep_delay for r in live.read_stored_board(spark, target).collect()] == [2.0]
+
+
+def test_many_batches_find_the_same_turnarounds_and_episodes(spark, small_dir, duck_small, tmp_path, monkeypatch):
+    # Files of a log are read in the order of their age, so each part is written after the one before.
+    table = spark.read.parquet(f"{small_dir}/flight_messages.parquet")
+    last = table.agg(F.max("msg_id")).first()[0]
+    for part in range(4):
+        messages.write_message_log(table.where(f"msg_id * 4 div {last + 1} = {part}"), str(tmp_path / "log"), 1)
+    monkeypatch.setattr(watch, "_messages", lambda *_: messages.message_stream(spark, str(tmp_path / "log"), files_per_trigger=1))
+    assert_same_rows(watch.turnaround_watch_report(spark, small_dir), duck_small, watch.TURNAROUND_WATCH_SQL)
+    assert_same_rows(watch.disruption_episodes_report(spark, small_dir), duck_small, watch.DISRUPTION_EPISODES_SQL)
