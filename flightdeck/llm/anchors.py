@@ -14,11 +14,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flightdeck.llm.words import sequence_prints, word_prints
 
 ANCHOR_WORDS = 8
-FILTER_SLOTS = 1 << 27
+LEAST_FILTER_SLOTS, MOST_FILTER_SLOTS = 1 << 20, 1 << 29
+SLOTS_PER_PASSAGE = 8
+BYTES_PER_WORD = 6
+"""About how long words are with the blank after them, to tell how many passages a collection has."""
 FILTER_PARTS = 64
 COMMON = 256
 """Passages from which on an anchor counts as common."""
@@ -89,19 +93,29 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, _ROWS)
 
 
+def filter_slots(text_bytes: int, window: int) -> int:
+    """Slots for a collection of so many bytes: a power of two, several for each passage to expect.
+
+    Beyond the largest size, which bounds what is broadcast to 128 MB, the filter gets fuller.
+    """
+    passages = 2 * text_bytes / BYTES_PER_WORD / (window - min(ANCHOR_WORDS, window) + 2)
+    wanted = 1 << int(SLOTS_PER_PASSAGE * passages).bit_length()
+    return min(max(wanted, LEAST_FILTER_SLOTS), MOST_FILTER_SLOTS)
+
+
 def anchor_filter(texts: DataFrame, window: int) -> AnchorFilter:
     """Which anchors of all documents may occur more than once, and which may be common.
 
-    The filter has the same size for any collection.  A fuller one lets more
-    anchors pass that occur once or seldom, which costs time but changes no
-    result.  No common anchor is missed.
+    A fuller filter lets more anchors pass that occur once or seldom, which costs
+    time but changes no result.  No common anchor is missed.
     """
-    part_slots = FILTER_SLOTS // FILTER_PARTS
+    slots_in_all = filter_slots(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0, window)
+    part_slots = slots_in_all // FILTER_PARTS
 
     def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.concatenate([anchored(rows, window).anchors for rows in _batches([batch])] or [np.zeros(0, np.uint64)])
-            found = np.sort((found % FILTER_SLOTS).astype(np.int64))
+            found = np.sort((found % slots_in_all).astype(np.int64))
             parts = np.split(found, np.searchsorted(found, np.arange(1, FILTER_PARTS) * part_slots))
             yield pa.record_batch({"part": pa.array(range(FILTER_PARTS), pa.int32()), "slots": [(p % part_slots).astype(np.uint32).tobytes() for p in parts]})
 
@@ -126,7 +140,7 @@ def anchored_passages(batches: Iterator[pa.RecordBatch], anchors: AnchorFilter,
     """Passages, in document order within a batch, whose anchor may occur elsewhere: those of rare and of common anchors."""
     for rows in _batches(batches):
         found = anchored(rows.sort_by("doc_id"), window)
-        slots = (found.anchors % FILTER_SLOTS).astype(np.int64)
+        slots = (found.anchors % (8 * len(anchors.often))).astype(np.int64)
         often, common = _holds(anchors.often, slots), _holds(anchors.common, slots)
         rare, common = (Passages(found.codes, *(column[kept] for column in found[1:])) for kept in (often & ~common, common))
         yield rare, common
