@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import with_date_parts
@@ -43,9 +43,14 @@ def lake_ingest(message_stream: DataFrame, lake_path: str, checkpoint: str) -> i
 
 
 def lake_scan(spark: SparkSession, lake_path: str, start: datetime.date | str | None = None,
-              end: datetime.date | str | None = None) -> DataFrame:
-    """The lake as flight rows; a date range becomes predicates on the partition columns."""
+              end: datetime.date | str | None = None, where: Column | None = None) -> DataFrame:
+    """The lake as flight rows; a date range becomes predicates on the partition columns.
+
+    ``where`` may be any other condition on them: year, month and day.
+    """
     df = read_lake(spark, lake_path)
+    if where is not None:
+        df = df.where(where)
     day = F.make_date(F.col("year"), F.col("month"), F.col("day"))
     if start is not None:
         df = df.where(day >= F.lit(start).cast("date"))
