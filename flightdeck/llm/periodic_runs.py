@@ -21,10 +21,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightdeck.llm.repeated_text import without_spans
 from flightdeck.llm.words import word_prints
 
 LEAST_REPEATS = 4
@@ -170,39 +169,42 @@ def _batches(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start)
 
 
-def runs_in(text: Column, repeats: int = LEAST_REPEATS, least: int = LEAST_WORDS) -> Column:
-    """The periodic runs of whole texts, as an array of start, length and period in words.
+def _runs_of(texts: pd.Series, repeats: int, least: int) -> Iterator[list[dict[str, int]]]:
+    """The runs of each text, by words of that text."""
+    for part in _batches(pa.array(texts, pa.large_string())):
+        words = word_prints(part)
+        documents = np.repeat(np.arange(len(part)), np.diff(words.first))
+        runs = periodic_runs(words.prints, documents, repeats, least)
+        starts = runs.starts - words.first[documents[runs.starts]] if len(runs.starts) else runs.starts
+        rows = [{"start": s, "length": n, "period": p} for s, n, p in zip(starts.tolist(), runs.lengths.tolist(), runs.periods.tolist(), strict=True)]
+        ends = np.searchsorted(runs.starts, words.first)
+        yield from (rows[a:b] for a, b in zip(ends, ends[1:]))
 
-    Words are what stands between blanks, tabs and line ends, and are compared
-    as written.  Runs come by start, then period; null texts have none.
-    """
 
-    @F.pandas_udf("array<struct<start:long,length:long,period:long>>")
-    def find(series: pd.Series) -> pd.Series:
-        found = []
-        for texts in _batches(pa.array(series, pa.large_string())):
-            words = word_prints(texts)
-            documents = np.repeat(np.arange(len(texts)), np.diff(words.first))
-            runs = periodic_runs(words.prints, documents, repeats, least)
-            first = words.first[documents[runs.starts]] if len(runs.starts) else runs.starts
-            rows = [{"start": s, "length": n, "period": p} for s, n, p in zip((runs.starts - first).tolist(), runs.lengths.tolist(), runs.periods.tolist(), strict=True)]
-            ends = np.searchsorted(runs.starts, words.first)
-            found += [rows[a:b] for a, b in zip(ends, ends[1:])]
-        return pd.Series(found, dtype=object)
-
-    # Spark would otherwise run it once for each use of the runs.
-    return find.asNondeterministic()(F.coalesce(text, F.lit("")))
+def _collapsed(text: str, runs: list[dict[str, int]]) -> str:
+    words = text.encode().split()
+    keep = np.ones(len(words), bool)
+    for run in runs:
+        keep[run["start"] + run["period"] : run["start"] + run["length"]] = False
+    return b" ".join([words[i] for i in np.flatnonzero(keep)] if runs else words).decode()
 
 
 def collapse_runs(docs: DataFrame, repeats: int = LEAST_REPEATS, least: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` with ``_runs``, and in ``_cut`` the text with each run cut to its first period.
+    """``docs`` with the struct ``_found``: the periodic ``runs`` of each text, and the text ``kept`` without their repeats.
 
-    ``_cut`` has n_words, n_removed and ``kept``, the words left, joined by
-    single blanks.  A word goes if any run has it after its first period.
+    Words are what stands between blanks, tabs and line ends, and are compared
+    as written.  Runs are structs of start, length and period in words, by start,
+    then period.  A word goes if any run has it after its first period; the
+    others are joined by single blanks.  Null texts are empty.
     """
-    found = docs.withColumn("_runs", runs_in(F.col("text"), repeats, least))
-    rest = F.transform("_runs", lambda run: F.struct((run.start + run.period).alias("start"), (run.length - run.period).alias("length")))
-    return found.withColumn("_cut", without_spans(F.col("text"), rest))
+
+    @F.pandas_udf("runs array<struct<start:long,length:long,period:long>>, kept string")
+    def find(texts: pd.Series) -> pd.DataFrame:
+        runs = list(_runs_of(texts, repeats, least))
+        return pd.DataFrame({"runs": pd.Series(runs, dtype=object), "kept": pd.Series(map(_collapsed, texts, runs), dtype=object)})
+
+    # Spark would otherwise run it once for each use of the runs.
+    return docs.withColumn("_found", find.asNondeterministic()(F.coalesce("text", F.lit(""))))
 
 
 def run_summary(docs: DataFrame) -> DataFrame:
@@ -215,16 +217,16 @@ def run_summary(docs: DataFrame) -> DataFrame:
     """
     # Repeats are compared as fractions, without rounding.
     more = "x.length * best.period > best.length * x.period"
-    best = F.expr(f"aggregate(_runs, _runs[0], (best, x) -> CASE WHEN {more} THEN x ELSE best END)")
-    lines = F.expr("array_join(transform(_runs, x -> concat(x.start, ',', x.length, ',', x.period, '\\n')), '')")
-    found = collapse_runs(docs).withColumn("_best", F.when(F.size("_runs") > 0, best))
+    best = F.expr(f"aggregate(runs, runs[0], (best, x) -> CASE WHEN {more} THEN x ELSE best END)")
+    lines = F.expr("array_join(transform(runs, x -> concat(x.start, ',', x.length, ',', x.period, '\\n')), '')")
+    found = collapse_runs(docs.select("doc_id", "text")).select("doc_id", "_found.runs", "_found.kept").withColumn("_best", F.when(F.size("runs") > 0, best))
     return found.select(
         "doc_id",
-        F.size("_runs").cast("long").alias("n_runs"),
+        F.size("runs").cast("long").alias("n_runs"),
         "_best.start",
         "_best.length",
         "_best.period",
         F.expr("1000 * _best.length div _best.period").alias("exponent_milli"),
         F.sha2(lines, 256).alias("runs_sha256"),
-        F.sha2("_cut.kept", 256).alias("collapsed_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
     )

@@ -24,7 +24,7 @@ from typing import Any
 import ahocorasick
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -171,47 +171,27 @@ def piece_table(model: bytes) -> PieceTable:
     return PieceTable(SentencePieceProcessor(model_proto=model))
 
 
-def _read(model_path: str) -> bytes:
-    with open(model_path, "rb") as file:
-        return file.read()
-
-
-def encoded(text: Column, model_path: str) -> Column:
-    """Token ids of whole texts as ``array<int>``, without begin or end ids.
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """doc_id, token ``ids`` without begin or end, and the text ``decoded`` from them, for each row of ``docs``.
 
     The vocabulary must be of type BPE with byte fallback, take texts as they
     are (no normalisation) and put a blank before them.  Null and empty texts
-    have no tokens.
+    have no tokens and decode to an empty text.
     """
-    model = _read(model_path)
+    with open(model_path, "rb") as file:
+        model = file.read()
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # One function does both, so that a task needs one table.
+    @F.pandas_udf("ids array<int>, decoded string")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = piece_table(model)
         for texts in batches:
-            yield pd.Series(table.encode(texts.tolist()), dtype=object)
+            ids = table.encode(texts.tolist())
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(table.decode, ids), dtype=object)})
 
     # Spark would otherwise run it once for each use of the ids.
-    return encode.asNondeterministic()(F.coalesce(text, F.lit("")))
-
-
-def decoded(ids: Column, model_path: str) -> Column:
-    """The text of token ids, as ``encoded`` gives them; bytes that are no UTF-8 become replacement characters, null ids an empty text."""
-    model = _read(model_path)
-
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = piece_table(model)
-        for lists in batches:
-            yield pd.Series([table.decode(ids) for ids in lists], dtype=object)
-
-    return decode(F.coalesce(ids, F.array().cast("array<int>")))
-
-
-def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
-    """doc_id, token ``ids`` and the text ``decoded`` from them, one row for each row of ``docs``."""
-    ids = docs.select("doc_id", encoded(F.col("text"), model_path).alias("ids"))
-    return ids.withColumn("decoded", decoded(F.col("ids"), model_path))
+    found = docs.select("doc_id", convert.asNondeterministic()(F.coalesce("text", F.lit(""))).alias("_found"))
+    return found.select("doc_id", "_found.ids", "_found.decoded")
 
 
 def encoded_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
