@@ -28,7 +28,7 @@ from flightdeck.llm.words import word_prints
 
 LEAST_REPEATS = 4
 LEAST_WORDS = 6
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 """Texts are taken together up to this size; a longer one goes alone."""
 
 

@@ -33,8 +33,10 @@ from flightdeck.llm.tables import read_table
 
 SPACE = "▁"
 """The character that stands for a space inside pieces."""
-REMEMBERED_PAIRS = 1 << 19
+REMEMBERED_PAIRS = 1 << 17
 """Pairs of neighbours a worker remembers; beyond that it starts afresh."""
+ROWS = 500
+"""Documents whose tokens are held at once."""
 
 _LETTERS, _MARKS = "A-Za-zÀ-ɏ", ".,;:!?)"
 _SEGMENT = re.compile(rf" *+[{_LETTERS}]++(?![^ \n{_MARKS}])| *[^ \n]+| +|\n")
@@ -182,16 +184,16 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
         model = file.read()
 
     # One function does both, so that a task needs one table.
-    @F.pandas_udf("ids array<int>, decoded string")
-    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         table = piece_table(model)
-        for texts in batches:
-            ids = table.encode(texts.tolist())
-            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(table.decode, ids), dtype=object)})
-
-    # Spark would otherwise run it once for each use of the ids.
-    found = docs.select("doc_id", convert.asNondeterministic()(F.coalesce("text", F.lit(""))).alias("_found"))
-    return found.select("doc_id", "_found.ids", "_found.decoded")
+        for batch in batches:
+            for start in range(0, len(batch), ROWS):
+                rows = batch.iloc[start : start + ROWS]
+                ids = table.encode(rows["text"].tolist())
+                yield pd.DataFrame({"doc_id": rows["doc_id"].tolist(), "ids": ids, "decoded": list(map(table.decode, ids))})
+
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(convert, "doc_id long, ids array<int>, decoded string")
 
 
 def encoded_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
