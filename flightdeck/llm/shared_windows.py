@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from flightdeck.llm.anchors import Passages, anchor_filter, anchored_passages
 from flightdeck.llm.words import sequence_prints
 
-_SENT = "key long, doc_id long, start long, length long, copied boolean, passage binary"
+_SENT = "key long, doc_id long, start long, length long, at int, copied boolean, passage binary"
 
 
 class Spans(NamedTuple):
@@ -42,6 +42,8 @@ class Group(NamedTuple):
     anchors: np.ndarray
     doc_ids: np.ndarray
     starts: np.ndarray
+    at: np.ndarray
+    """Words of the passage before its anchor."""
     copied: np.ndarray
     """Whether a later place has the same passage, which is not in the group."""
     passages: list[bytes]
@@ -73,8 +75,9 @@ def joined(doc_ids: np.ndarray, starts: np.ndarray, repeated: np.ndarray, window
     return Spans(doc_ids[first], starts[first], starts[last] - starts[first] + window, repeated[first])
 
 
-def _rows(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, copied: np.ndarray, passages: pa.Array) -> pa.RecordBatch:
-    return pa.record_batch({"key": keys.view(np.int64), "doc_id": doc_ids, "start": starts, "length": lengths, "copied": copied, "passage": passages})
+def _rows(keys: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, lengths: np.ndarray, copied: np.ndarray, passages: pa.Array, at: np.ndarray | None = None) -> pa.RecordBatch:
+    before = pa.nulls(len(keys), pa.int32()) if at is None else at.astype(np.int32)
+    return pa.record_batch({"key": keys.view(np.int64), "doc_id": doc_ids, "start": starts, "length": lengths, "at": before, "copied": copied, "passage": passages})
 
 
 def _settled(spans: Spans) -> pa.RecordBatch:
@@ -87,7 +90,7 @@ def _sent_passages(found: Passages) -> Iterator[pa.RecordBatch]:
     firsts = np.array([seen.setdefault(words, own) for own, words in enumerate(found.passages())], np.int64)
     later, copied = copies(firsts, found.doc_ids, found.offsets)
     kept, lengths = np.array(list(seen.values()), np.int64), found.ends - found.starts
-    yield _rows(found.anchors[kept], found.doc_ids[kept], found.offsets[kept], lengths[kept], copied[kept], pa.array(seen.keys(), pa.binary()))
+    yield _rows(found.anchors[kept], found.doc_ids[kept], found.offsets[kept], lengths[kept], copied[kept], pa.array(seen.keys(), pa.binary()), (found.at - found.starts)[kept])
     yield _settled(Spans(found.doc_ids[later], found.offsets[later], lengths[later], later[later]))
 
 
@@ -123,7 +126,7 @@ class _Windows:
 
 
 def _group(rows: pa.RecordBatch) -> Group:
-    return Group(*(rows[name].to_numpy(zero_copy_only=False) for name in ("key", "doc_id", "start", "copied")), rows["passage"].to_pylist())
+    return Group(*(rows[name].to_numpy(zero_copy_only=False) for name in ("key", "doc_id", "start", "at", "copied")), rows["passage"].to_pylist())
 
 
 def _result(spans: Spans) -> pa.RecordBatch:

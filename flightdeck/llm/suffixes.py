@@ -1,55 +1,77 @@
-"""Finding and removing long passages that documents share, with suffix arrays.
-
-Passages with the same anchor meet in one task.  Their suffixes are sorted by
-as many words as a shared passage has at least; equal ones are then neighbours,
-and the first of them in document order is the original.  Sorting takes a few
-passes over the words, however many passages have an anchor in common.
+"""Finding and removing long passages that documents share, with sparse suffix arrays.
+
+Only suffixes that begin at an anchor are kept, a few in a hundred.  Those with
+the same anchor meet in one task and are sorted; neighbours tell how many words
+they share.  Matches are then extended to the left: the words before the anchors,
+read backwards, are sorted and compared in the same way.  Equal windows have
+their anchor at the same place, so two of them are equal if they agree on both
+sides of it, and none is missed.  The work grows with the number of suffixes,
+not with its square, however many have an anchor in common.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.repeated_text import cut_spans
-from flightdeck.llm.shared_windows import Group, Spans, copies, joined, shared_spans, window_places
+from flightdeck.llm.shared_windows import Group, Spans, copies, joined, shared_spans
 from flightdeck.llm.tables import read_table
 
 LEAST_WORDS = 50
 
 
-def suffix_ranks(words: np.ndarray, depth: int) -> np.ndarray:
-    """Ranks of the suffixes that have ``depth`` words, by those words; equal ones share a rank.
+class Sorted(NamedTuple):
+    """Rows of words in sorted order; those with the same beginning stand together."""
 
-    Each pass ranks twice as many words, from the ranks of both halves (Manber
-    and Myers, 1990).
-    """
-    ranks, done = np.unique(words, return_inverse=True)[1], 1
-    while done < depth:
-        step = min(done, depth - done)
-        ranks = np.unique(ranks[:-step] * len(words) + ranks[step:], return_inverse=True)[1]
-        done += step
-    return ranks
+    order: np.ndarray
+    agree: np.ndarray
+    """Leading words that each row in that order shares with the one before it."""
+
+    def classes(self, depth: int) -> np.ndarray:
+        """A number for each row, which rows have in common if their first ``depth`` words are equal."""
+        numbers = np.empty(len(self.order), np.int64)
+        numbers[self.order] = np.cumsum(self.agree < depth)
+        return numbers
+
+
+def in_order(rows: np.ndarray) -> Sorted:
+    """Sort rows of 32-bit words and compare neighbours."""
+    width = rows.shape[1]
+    order = np.argsort(rows.astype(">u4").view(f"V{4 * width}").ravel(), kind="stable")
+    differ = rows[order[1:]] != rows[order[:-1]]
+    agree = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
+    return Sorted(order, np.concatenate([[-1], agree]))
 
 
 def shared_in_group(group: Group, least: int) -> Spans:
     """Spans of the group's passages covered by ``least`` words that stand elsewhere too."""
     if not group.passages:
         return Spans(group.doc_ids, group.starts, group.starts, group.copied)
-    ends = np.cumsum([len(words) // 4 for words in group.passages])
-    begins = np.concatenate([[0], ends[:-1]])
-    which, at = window_places(begins, ends, least)
-    ranks = suffix_ranks(np.frombuffer(b"".join(group.passages), np.uint32), least)[at]
-    doc_ids, starts = group.doc_ids[which], group.starts[which] + at - begins[which]
-    order = np.lexsort((starts, doc_ids, ranks))
-    new = np.diff(ranks[order], prepend=-1) != 0
-    firsts = np.empty(len(order), np.int64)
-    firsts[order] = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    later, copied = copies(firsts, doc_ids, starts)
-    copied[firsts[group.copied[which] & ~later]] = True
-    found = np.flatnonzero(later | copied)
-    return joined(doc_ids[found], starts[found], later[found], least)
+    words = np.frombuffer(b"".join(group.passages), np.uint32)
+    sizes, steps = np.array([len(own) // 4 for own in group.passages]), np.arange(least)
+    ends = np.cumsum(sizes)
+    anchors = (ends - sizes + group.at)[:, None]
+    after = np.where(anchors + steps < ends[:, None], words.take(anchors + steps, mode="clip"), 0)
+    before = np.where(steps < group.at[:, None], words.take(anchors - 1 - steps, mode="clip"), 0)
+    suffixes, prefixes = in_order(after), in_order(before)
+    found = []
+    for left in range(int(group.at.max()) + 1):
+        # Windows with so many words before the anchor: equal ones agree so far to the left, and to the right in the rest.
+        own = np.flatnonzero((group.at >= left) & (group.at - left + least <= sizes))
+        same = suffixes.classes(least - left)[own] * len(sizes) + prefixes.classes(left)[own]
+        _, kept, which = np.unique(same, return_index=True, return_inverse=True)
+        doc_ids, starts, firsts = group.doc_ids[own], (group.starts + group.at)[own] - left, kept[which]
+        later, copied = copies(firsts, doc_ids, starts)
+        copied[firsts[group.copied[own] & ~later]] = True
+        shared = later | copied
+        found.append((starts[shared], doc_ids[shared], later[shared]))
+    starts, doc_ids, later = map(np.concatenate, zip(*found, strict=True))
+    order = np.lexsort((starts, doc_ids, later))
+    return joined(doc_ids[order], starts[order], later[order], least)
 
 
 def _spans(docs: DataFrame, least: int) -> DataFrame:
