@@ -35,6 +35,8 @@ SPACE = "▁"
 """The character that stands for a space inside pieces."""
 REMEMBERED_PAIRS = 1 << 17
 """Pairs of neighbours a worker remembers; beyond that it starts afresh."""
+REMEMBERED_WORDS = 500_000
+"""Words whose ids a worker remembers; about 100 MB."""
 ROWS = 500
 """Documents whose tokens are held at once."""
 
@@ -86,7 +88,7 @@ class PieceTable:
         # If no piece goes past the end of a word or spans a line break, words encode by themselves.
         spanning = re.compile(rf"\n|[^{SPACE}]{SPACE}|[{_LETTERS}][{_MARKS}]")
         self.by_word = not any(map(spanning.search, self.ids))
-        self.segments = SegmentTable(_SEGMENT.findall, lambda unknown: map(self._ids_of, unknown))
+        self.segments = SegmentTable(_SEGMENT.findall, lambda unknown: map(self._ids_of, unknown), remembered=REMEMBERED_WORDS)
 
     def _merges(self, piece: str) -> tuple[bool, list[tuple[float, str, str]]]:
         """Whether the characters of ``piece`` merge to it, and after each merge its score and the outer symbols."""

@@ -13,7 +13,7 @@ from typing import Any
 
 BLOCK_CHARS = 1_000_000
 MAX_REMEMBERED = 150_000
-"""Segments a worker remembers; beyond that it starts afresh from the fixed ones."""
+"""Segments a worker remembers unless told otherwise; beyond that it starts afresh from the fixed ones."""
 
 _BORDER = re.compile(r"(?<=[^ \n])[ \n]")
 
@@ -30,8 +30,8 @@ def blocks(text: str) -> Iterator[str]:
 class SegmentTable:
     """What segments encode to, by ``encode`` over lists of unknown segments."""
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[Any]], fixed: dict[str, Any] | None = None):
-        self.split, self.encode, self.fixed = split, encode, fixed or {}
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Iterable[Any]], fixed: dict[str, Any] | None = None, remembered: int = MAX_REMEMBERED):
+        self.split, self.encode, self.fixed, self.remembered = split, encode, fixed or {}, remembered
         self.known = dict(self.fixed)
 
     def look_up(self, texts: Iterable[str]) -> Iterator[tuple[int, Iterator[Any]]]:
@@ -49,7 +49,7 @@ class SegmentTable:
 
     def _resolved(self, held: list[tuple[int, list[str]]]) -> Iterator[tuple[int, Iterator[Any]]]:
         unknown = list(set().union(*(segments for _, segments in held)) - self.known.keys())
-        if len(self.known) + len(unknown) > MAX_REMEMBERED + len(self.fixed):
+        if len(self.known) + len(unknown) > self.remembered + len(self.fixed):
             self.known = dict(self.fixed)
             unknown = list(set().union(*(segments for _, segments in held)) - self.known.keys())
         self.known.update(zip(unknown, self.encode(unknown), strict=True))
