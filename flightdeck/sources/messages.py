@@ -111,6 +111,19 @@ def message_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return reader.parquet(folder)
 
 
+def broker_messages(records: DataFrame) -> DataFrame:
+    """Records as the Spark Kafka connector reads them, with the columns of the message log.
+
+    Offsets count within a partition, so ``msg_id`` is made of both: the offset
+    above 16 bits for the partition.  It is unique in a topic and ascends in
+    delivery order within each partition.
+    """
+    msg_id = F.shiftleft(F.col("offset"), 16).bitwiseOR(F.col("partition").cast("long"))
+    headers = [c for c in ("headers",) if c in records.columns]
+    return records.select(msg_id.alias("msg_id"), "topic", F.col("timestamp").alias("publish_ts"),
+                          F.col("key").alias("msg_key"), F.col("value").alias("msg_value"), *headers)
+
+
 def kafka_message_stream(spark: SparkSession, servers: str, topic: str, profile: str = "replay") -> DataFrame:
     """A Kafka topic as a message stream with the log's columns.
 
@@ -127,10 +140,7 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, profile:
                     "includeHeaders": "true"},
     }
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, **profiles[profile]}
-    raw = spark.readStream.format("kafka").options(**options).load()
-    headers = ["headers"] if profile == "preview" else []
-    return raw.select(F.col("offset").alias("msg_id"), "topic", F.col("timestamp").alias("publish_ts"),
-                      F.col("key").alias("msg_key"), F.col("value").alias("msg_value"), *headers)
+    return broker_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 def write_messages(encoded: DataFrame, folder: str) -> None:
