@@ -1,12 +1,13 @@
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from flightdeck.ml import features, metrics, models
-from flightdeck.ml.boosting import fit_softmax_boosting
+from flightdeck.ml.boosting import fit_softmax_boosting, softmax, training_blocks
 from flightdeck.ml.features import feature_pipeline
 from flightdeck.plans import learning
 from tests.helpers import assert_same_rows
@@ -192,6 +193,19 @@ def test_boosting_learns_a_made_up_rule(spark):
     assert out.where("prediction <> label").count() == 0
 
 
+def test_boosting_blocks_carry_the_margins_of_earlier_rounds(spark):
+    # Made-up rows with different numbers of non-zero features.
+    rows = [(Vectors.sparse(4, {k: float(k + i % 5) for k in range(1, 1 + i % 4)}), i % 3) for i in range(300)]
+    df = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    model = fit_softmax_boosting(df, rounds=3)
+    [block] = training_blocks(df, "features", "label", model.bins, 3).collect()
+    for trees in model.trees:
+        block = block.after(trees, model.learning_rate)
+    expected = np.array([row.probability for row in model.transform(df).collect()])
+    assert block.label.tolist() == [label for _, label in rows]
+    assert np.allclose(softmax(block.margins).T, expected, atol=1e-12)
+
+
 def test_split_and_label_balance_match_sql(spark, small_dir, duck_small, odd_dir, duck_odd):
     for data_dir, con in ((small_dir, duck_small), (odd_dir, duck_odd)):
         assert_same_rows(learning.train_test_split_report(spark, data_dir), con, learning.TRAIN_TEST_SPLIT_SQL)
