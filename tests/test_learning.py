@@ -104,6 +104,14 @@ def test_boosting_predictions_are_valid(spark, tiny_dir):
     _check_probabilities(out.collect())
 
 
+def test_partitions_of_a_training_set_have_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_PARTITION", 100)
+    spread = models.balanced(spark.range(5000).coalesce(1))
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    spread.unpersist()
+    assert sum(sizes) == 5000 and max(sizes) <= 110
+
+
 def test_unseen_codes_still_score(spark, tiny_dir):
     flights = spark.read.parquet(f"{tiny_dir}/flight_legs.parquet")
     train, test = models.split_rows(flights)
