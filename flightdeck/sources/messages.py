@@ -143,9 +143,13 @@ def kafka_message_stream(spark: SparkSession, servers: str, topic: str, profile:
     return broker_messages(spark.readStream.format("kafka").options(**options).load())
 
 
-def write_messages(encoded: DataFrame, folder: str) -> None:
-    """Write keyed messages (``key``, ``value`` text) as JSON-lines files."""
-    encoded.write.mode("errorifexists").json(folder)
+def write_messages(encoded: DataFrame, folder: str, max_records_per_file: int = 500_000) -> None:
+    """Write keyed messages (``key``, ``value`` text) as compressed JSON-lines files.
+
+    Every message repeats all field names, so compression saves most of the space.
+    Compressed files can't be read in parts, which is why their length is bounded.
+    """
+    encoded.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).json(folder, compression="lz4")
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:

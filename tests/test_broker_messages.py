@@ -1,6 +1,8 @@
 """Records of a broker topic as messages of the log."""
 
+from flightdeck.sources import messages
 from flightdeck.sources.messages import MESSAGE_SCHEMA, broker_messages
+from flightdeck.sources.tables import read_flights
 
 RECORDS = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -20,3 +22,14 @@ def test_message_ids_are_unique_across_partitions_and_ascend_within_each(spark):
 def test_headers_are_kept_where_the_topic_is_read_with_them(spark):
     records = spark.createDataFrame([], RECORDS + ", headers array<struct<key: string, value: binary>>")
     assert broker_messages(records).columns[-1] == "headers"
+
+
+def test_replayed_messages_take_little_space_in_files_of_bounded_length(spark, small_dir, tmp_path):
+    encoded = messages.encode_messages(read_flights(spark, small_dir).limit(2000))
+    folder = tmp_path / "messages"
+    messages.write_messages(encoded, str(folder), max_records_per_file=500)
+    files = list(folder.glob("part-*"))
+    written = messages.read_messages(spark, str(folder))
+    length = written.selectExpr("sum(octet_length(value))").first()[0]
+    assert written.count() == 2000 and len(files) >= 4
+    assert sum(file.stat().st_size for file in files) < length / 5
