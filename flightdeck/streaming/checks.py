@@ -14,6 +14,8 @@ from flightdeck.streaming.live import live_flights
 
 IDENTIFYING_FIELDS = ["op_unique_carrier", "op_carrier_fl_num", "origin", "dest", "crs_dep_time"]
 USUAL_PERCENT = 95
+MESSAGES_PER_PARTITION = 50_000
+"""Decoded messages are kept while both tables are written, and take a few kilobytes each."""
 
 
 def judged_messages(messages: DataFrame) -> DataFrame:
@@ -42,15 +44,17 @@ def split_messages(messages: DataFrame, quarantine: str, accepted: str, checkpoi
     """
     quarantined, flights = sinks.batch_folder_writer(quarantine), sinks.batch_folder_writer(accepted)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def write(arrived: DataFrame, batch_id: int) -> None:
+        wanted = -(-arrived.select("msg_id").count() // MESSAGES_PER_PARTITION)
+        # Small batches stay as they were read.
+        batch = judged_messages(arrived.repartition(wanted) if wanted > arrived.rdd.getNumPartitions() else arrived).persist()
         try:
             quarantined(batch.where("reason IS NOT NULL").select("msg_id", "topic", "reason", "msg_value"), batch_id)
             flights(batch.where("reason IS NULL").drop("reason", "msg_value"), batch_id)
         finally:
             batch.unpersist()
 
-    sinks.run_foreach_batch(judged_messages(messages), checkpoint, write, mode="append").awaitTermination()
+    sinks.run_foreach_batch(messages, checkpoint, write, mode="append").awaitTermination()
 
 
 def usual_taxi_out(flights: DataFrame, percent: int = USUAL_PERCENT) -> DataFrame:

@@ -89,3 +89,12 @@ def test_many_batches_find_the_same_turnarounds_and_episodes(spark, small_dir, d
     monkeypatch.setattr(watch, "_messages", lambda *_: messages.message_stream(spark, str(tmp_path / "log"), files_per_trigger=1))
     assert_same_rows(watch.turnaround_watch_report(spark, small_dir), duck_small, watch.TURNAROUND_WATCH_SQL)
     assert_same_rows(watch.disruption_episodes_report(spark, small_dir), duck_small, watch.DISRUPTION_EPISODES_SQL)
+
+
+def test_checked_messages_lie_in_partitions_of_bounded_size(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(checks, "MESSAGES_PER_PARTITION", 100)
+    messages.write_message_log(spark.read.parquet(f"{small_dir}/flight_messages.parquet"), str(tmp_path / "log"), 1)
+    checks.split_messages(messages.message_stream(spark, str(tmp_path / "log")), *[str(tmp_path / name) for name in ("bad", "good", "checkpoint")])
+    # Each task writes the messages of its partition to one file.
+    in_file = spark.read.parquet(str(tmp_path / "good")).groupBy(F.input_file_name()).count()
+    assert in_file.agg(F.max("count")).first()[0] <= 110
