@@ -170,6 +170,13 @@ def test_compare_models_reports_each_family_and_split(spark, tiny_dir):
         assert r.accuracy == r.f1_micro and 0 <= r.f1_macro <= 1 and 0 <= r.accuracy <= 1
 
 
+def test_compared_models_share_one_training_set(spark, tiny_dir, monkeypatch):
+    spread = []
+    monkeypatch.setattr(models, "balanced", lambda df: spread.append(df.columns) or df.cache())
+    models.compare_models(spark.read.parquet(f"{tiny_dir}/flight_legs.parquet"), ["logistic_regression", "naive_bayes"])
+    assert spread.count(["features", "label"]) == 1
+
+
 def test_boosting_leaf_values_are_newton_steps(spark, tiny_dir):
     train, _ = models.split_rows(spark.read.parquet(f"{tiny_dir}/flight_legs.parquet"))
     assembled = feature_pipeline().fit(train).transform(train).select("features", "label")
