@@ -30,41 +30,54 @@ REPLAY_TOPIC = "ops.flight.replay"
 # A NaN token where text is expected reaches Spark as one of these texts.
 _NAN_TEXTS = ["NaN", '"NaN"']
 
+_KINDS = {kind: [name for name, of in FLIGHT_FIELDS if of == kind] for kind in ("string", "double", "int")}
 
-def _field(parsed: Column, name: str, kind: str) -> Column:
-    if name == "div_airport_landings":
-        raw = F.coalesce(*[parsed[alias] for alias in DIVERSION_WIRE_ALIASES])
+
+def _values(fields: Column, kind: str) -> Column:
+    """The values of all fields of one kind, as an array in record order."""
+    def value(raw: Column) -> Column:
+        if kind == "string":
+            return F.when(~raw.isin(_NAN_TEXTS), raw)
+        number = raw.try_cast("double")
+        clean = F.when(~F.isnan(number), number)
+        return clean if kind == "double" else clean.try_cast("int")
+
+    names = [[*DIVERSION_WIRE_ALIASES] if name == "div_airport_landings" else [name.upper()] for name in _KINDS[kind]]
+    if all(len(spellings) == 1 for spellings in names):
+        raw = F.transform(F.array(*[F.lit(spellings[0]) for spellings in names]), lambda name: fields[name])
     else:
-        raw = parsed[name.upper()]
-    if kind == "string":
-        return F.when(raw.isin(_NAN_TEXTS), F.lit(None).cast("string")).otherwise(raw)
-    number = raw.try_cast("double")
-    clean = F.when(F.isnan(number), F.lit(None).cast("double")).otherwise(number)
-    return clean if kind == "double" else clean.try_cast("int")
+        wanted = F.array(*[F.array(*[F.lit(name) for name in spellings]) for spellings in names])
+        raw = F.transform(wanted, lambda spellings: F.coalesce(fields[spellings[0]], fields[F.element_at(spellings, -1)]))
+    return F.transform(raw, value)
 
 
 def message_fields(value: Column) -> Column:
-    """A message value (binary or text) as a map of field name to text.
+    """The flight fields of a message value (binary or text): an array for each kind of value.
 
-    A map keeps field names case-sensitive; the last field arrives under two
-    spellings.  A malformed or empty message gives NULL.
+    The message is read as a map, which keeps field names case-sensitive; the
+    last field arrives under two spellings.  A malformed or empty message gives
+    NULL.  Arrays let the same few expressions serve all fields: written out for
+    each field they make a method too long for the JVM to compile.
     """
-    return F.from_json(value.cast("string"), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    parsed = F.from_json(value.cast("string"), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    by_kind = F.transform(F.array(parsed), lambda fields: F.when(
+        fields.isNotNull(), F.struct(*[_values(fields, kind).alias(kind) for kind in _KINDS])))
+    return by_kind[0]
 
 
 def flight_columns(fields: Column) -> list[Column]:
-    """The 62 canonical flight columns from the field map of a message.
+    """The 62 canonical flight columns from the ``message_fields`` of a message.
 
     Numbers are read as double and cast to the canonical type, so ``905.0``
     becomes 905; NaN (number or text) becomes NULL.
     """
-    return [_field(fields, name, kind).alias(name) for name, kind in FLIGHT_FIELDS]
+    return [fields[kind][_KINDS[kind].index(name)].alias(name) for name, kind in FLIGHT_FIELDS]
 
 
 def decode_messages(messages: DataFrame, value: str = "msg_value", keep: list[str] | None = None) -> DataFrame:
     """Flight rows of a message log, with the ``keep`` columns of each message in front.
 
-    The map is a column of its own, so that a message is parsed once and not
+    The fields are a column of their own, so that a message is parsed once and not
     once for each flight column.
     """
     keep = [c for c in (keep if keep is not None else ["msg_id", "topic", "publish_ts"]) if c in messages.columns]

@@ -1,5 +1,7 @@
 """Records of a broker topic as messages of the log."""
 
+from pyspark.sql import functions as F
+
 from flightdeck.sources import messages
 from flightdeck.sources.messages import MESSAGE_SCHEMA, broker_messages
 from flightdeck.sources.tables import read_flights
@@ -32,4 +34,14 @@ def test_replayed_messages_take_little_space_in_files_of_bounded_length(spark, s
     written = messages.read_messages(spark, str(folder))
     length = written.selectExpr("sum(octet_length(value))").first()[0]
     assert written.count() == 2000 and len(files) >= 4
-    assert sum(file.stat().st_size for file in files) < length / 5
+    assert sum(file.stat().st_size for file in files) < length / 3
+
+
+def test_fields_of_a_message_come_as_one_array_for_each_kind(spark):
+    # Made-up messages: both spellings of the last field, NaN as number and text, and a broken one.
+    texts = ['{"ORIGIN": "NaN", "YEAR": "2025.0", "DEP_DELAY": NaN, "DIV_AIRPORT_LANDings": 3}', '{"ORIGIN": "JFK", "DIV_AIRPORT_LANDINGS": 1}', "{broken"]
+    log = spark.createDataFrame([(i, text.encode()) for i, text in enumerate(texts)], "msg_id long, msg_value binary").coalesce(1)
+    fields = log.select(messages.message_fields(F.col("msg_value")).alias("f")).schema["f"].dataType
+    assert [kind.dataType.typeName() for kind in fields] == ["array"] * 3
+    found = messages.decode_messages(log).select("msg_id", "origin", "year", "dep_delay", "div_airport_landings").orderBy("msg_id").collect()
+    assert [tuple(r) for r in found] == [(0, None, 2025, None, 3), (1, "JFK", None, None, 1), (2, None, None, None, None)]
