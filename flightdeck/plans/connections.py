@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.functions.schedule import scheduled_arrival, scheduled_departure
-from flightdeck.operators.clean import clean_flights
+from flightdeck.operators.clean import stored_clean_flights
 from flightdeck.plans.reports import CLEAN_FLIGHTS_SQL
 from flightdeck.sources.tables import read_flights
 
@@ -14,6 +14,8 @@ SHORTEST_MINUTES, LONGEST_MINUTES = 45, 180
 """Planned time between arrival and departure for a connection to be sold."""
 LEAST_MINUTES = 30
 """Actual time below which a connection is missed."""
+COLUMNS = ["flight_date", "op_unique_carrier", "origin", "dest", "crs_dep_time", "crs_arr_time", "dep_delay", "arr_delay"]
+"""What ``connections`` needs of a clean flight."""
 
 
 def connections(flights: DataFrame, shortest: int = SHORTEST_MINUTES, longest: int = LONGEST_MINUTES) -> DataFrame:
@@ -54,7 +56,7 @@ def missed_connections(flights: DataFrame, least: int = LEAST_MINUTES) -> DataFr
 
 def missed_connections_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which airports lose connecting passengers to delays, day by day."""
-    return missed_connections(clean_flights(read_flights(spark, data_dir)))
+    return missed_connections(stored_clean_flights(read_flights(spark, data_dir), COLUMNS))
 
 
 # ---------------------------------------------------------------- DuckDB SQL

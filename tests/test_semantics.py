@@ -4,9 +4,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from flightdeck.operators import clean as cleaning
 from flightdeck.operators import measures
 from flightdeck.operators.clean import clean_flights
 from flightdeck.schema import FLIGHT_SCHEMA
+from flightdeck.sources.tables import read_flights
 
 
 def _flights(spark, rows):
@@ -100,3 +102,23 @@ def test_half_up_rounding(spark):
                     safe_ratio(F.col("x"), F.col("z")).alias("q")).collect()
     assert [r.r0 for r in got] == [3.0, -2.0, 1.0]
     assert all(r.q == 0.0 for r in got)
+
+
+def test_stored_columns_are_those_of_the_record_that_counts(spark, odd_dir):
+    columns = ["flight_date", "origin", "op_carrier_fl_num", "crs_arr_time", "dep_delay", "arr_delay"]
+    # Flight 1 has records that differ in a stored column, flight 2 in others only, flight 3 in whether a value is there.
+    rows = [_row(op_carrier_fl_num=1, arr_delay=9.0, year=2025), _row(op_carrier_fl_num=1, arr_delay=5.0, year=2026),
+            _row(op_carrier_fl_num=2, year=2025), _row(op_carrier_fl_num=2, year=2026),
+            _row(op_carrier_fl_num=3, arr_delay=None, year=2025), _row(op_carrier_fl_num=3, arr_delay=4.0, year=2026)]
+    for flights in (_flights(spark, rows), read_flights(spark, odd_dir)):
+        stored = cleaning.stored_clean_flights(flights, columns)
+        assert sorted(map(str, stored.collect())) == sorted(map(str, clean_flights(flights).select(*columns).collect()))
+
+
+def test_stored_columns_sort_no_whole_records_of_flights_that_agree(spark, small_dir, monkeypatch):
+    sorted_records = []
+    whole = cleaning.dedup_flights
+    monkeypatch.setattr(cleaning, "dedup_flights", lambda df, keys: sorted_records.append(df.count()) or whole(df, keys))
+    flights = read_flights(spark, small_dir)
+    cleaning.stored_clean_flights(flights, ["flight_date", "dep_delay"])
+    assert sum(sorted_records) < flights.count() / 20
