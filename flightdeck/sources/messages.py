@@ -162,7 +162,7 @@ def write_messages(encoded: DataFrame, folder: str, max_records_per_file: int =
     Every message repeats all field names, so compression saves most of the space.
     Compressed files can't be read in parts, which is why their length is bounded.
     """
-    encoded.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).json(folder, compression="lz4")
+    encoded.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file).json(folder, compression="gzip")
 
 
 def read_messages(spark: SparkSession, folder: str) -> DataFrame:
