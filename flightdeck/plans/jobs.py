@@ -25,8 +25,6 @@ from flightdeck.sources.tables import MESSAGE_TABLE, read_flights, read_table
 
 REPORTS = ["daily_stats", "airline_daily_stats", "origin_daily_stats", "dest_daily_stats"]
 
-MESSAGES_PER_FILE = 1_000_000
-
 _GROUP_COLUMNS = ["flight_date", "op_unique_carrier", "origin", "dest"]
 # grouping_id of each report's grouping set over _GROUP_COLUMNS (1 bits mark columns left out).
 _GROUPING_IDS = {"daily_stats": 0b0111, "airline_daily_stats": 0b0011, "origin_daily_stats": 0b0101,
@@ -128,9 +126,8 @@ def message_log_folder(spark: SparkSession, data_dir: str) -> str:
     if path_exists(spark, folder):
         logged = spark.read.schema(messages.MESSAGE_SCHEMA).parquet(folder).select("msg_id")
         table = table.join(logged, "msg_id", "left_anti").select(*table.columns)
-    missing = table.select("msg_id").count()
-    if missing:
-        messages.write_message_log(table, folder, max(8, missing // MESSAGES_PER_FILE))
+    if not table.select("msg_id").isEmpty():
+        messages.write_message_log(table, folder)
     return folder
 
 

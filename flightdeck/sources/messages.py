@@ -103,15 +103,22 @@ def encode_messages(flights: DataFrame) -> DataFrame:
     return with_value.select(F.coalesce(flight_id(), F.concat(F.lit("md5-"), F.md5("value"))).alias("key"), "value")
 
 
-def write_message_log(messages: DataFrame, folder: str, files: int = 8, order: str = "msg_id",
+# One task sorts and writes the messages of a file.
+MESSAGES_PER_FILE = 100_000
+
+
+def write_message_log(messages: DataFrame, folder: str, files: int | None = None, order: str = "msg_id",
                       max_records_per_file: int = 1_000_000) -> None:
     """Append messages to a log of Parquet files, cut into ``files`` ranges of ``order``.
 
-    Each range is further split into files of at most ``max_records_per_file``
-    messages, so file size stays bounded however long the log is.  A file
-    stream over the folder then reads the log one or more files per
+    By default a range has about ``MESSAGES_PER_FILE`` messages, so that more of them
+    make more tasks and not longer ones.  Each range is further split into files of at
+    most ``max_records_per_file`` messages, so file size stays bounded however long the
+    log is.  A file stream over the folder then reads the log one or more files per
     micro-batch.
     """
+    if files is None:
+        files = max(8, -(-messages.select(order).count() // MESSAGES_PER_FILE))
     (messages.repartitionByRange(files, order).sortWithinPartitions(order)
      .write.mode("append").option("maxRecordsPerFile", max_records_per_file).parquet(folder))
 

@@ -182,3 +182,12 @@ def test_message_key_falls_back_to_value_digest(spark, tiny_dir):
     flights = read_flights(spark, tiny_dir).limit(3).withColumn("origin", F.lit(None).cast("string"))
     encoded = messages.encode_messages(flights).collect()
     assert all(r.key.startswith("md5-") and len(r.key) == 36 for r in encoded)
+
+
+def test_a_longer_message_log_has_more_files_and_not_longer_ones(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(messages, "MESSAGES_PER_FILE", 100)
+    table = spark.read.parquet(f"{small_dir}/flight_messages.parquet")
+    messages.write_message_log(table, str(tmp_path / "log"))
+    log = spark.read.parquet(str(tmp_path / "log"))
+    sizes = [r["count"] for r in log.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == table.count() and len(sizes) >= table.count() // 150 and max(sizes) <= 300
