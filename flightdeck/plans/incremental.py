@@ -15,6 +15,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightdeck.functions.dates import parse_flight_date
 from flightdeck.operators.clean import clean_flights
 from flightdeck.plans.jobs import all_reports, split_report
 from flightdeck.session import job_dir
@@ -27,9 +28,10 @@ TABLE = "dated_reports"
 
 def touched_dates(batch: DataFrame) -> list:
     """Flight dates of some messages, None among them if a date can't be read; malformed messages have none."""
-    readable = batch.where(messages.message_fields(F.col("msg_value")).isNotNull())
-    days = lake.lake_rows(readable).select(F.make_date("year", "month", "day").alias("day")).distinct()
-    return [row.day for row in days.collect()]
+    parsed = batch.select(messages.parsed_message(F.col("msg_value")).alias("fields"))
+    day = parse_flight_date(messages.text_value(F.col("fields")["FL_DATE"]))
+    days = parsed.select(F.col("fields").isNotNull().alias("readable"), day.alias("day")).distinct()
+    return [row.day for row in days.collect() if row.readable]
 
 
 def rebuild_dates(spark: SparkSession, lake_path: str, target: str, dates: list) -> None:

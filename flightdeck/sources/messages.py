@@ -33,11 +33,16 @@ _NAN_TEXTS = ["NaN", '"NaN"']
 _KINDS = {kind: [name for name, of in FLIGHT_FIELDS if of == kind] for kind in ("string", "double", "int")}
 
 
+def text_value(raw: Column) -> Column:
+    """The value of a text field of a ``parsed_message``."""
+    return F.when(~raw.isin(_NAN_TEXTS), raw)
+
+
 def _values(fields: Column, kind: str) -> Column:
     """The values of all fields of one kind, as an array in record order."""
     def value(raw: Column) -> Column:
         if kind == "string":
-            return F.when(~raw.isin(_NAN_TEXTS), raw)
+            return text_value(raw)
         number = raw.try_cast("double")
         clean = F.when(~F.isnan(number), number)
         return clean if kind == "double" else clean.try_cast("int")
@@ -51,6 +56,11 @@ def _values(fields: Column, kind: str) -> Column:
     return F.transform(raw, value)
 
 
+def parsed_message(value: Column) -> Column:
+    """A message value (binary or text) as a map of its fields, NULL if it is malformed or empty."""
+    return F.from_json(value.cast("string"), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+
+
 def message_fields(value: Column) -> Column:
     """The flight fields of a message value (binary or text): an array for each kind of value.
 
@@ -59,8 +69,7 @@ def message_fields(value: Column) -> Column:
     NULL.  Arrays let the same few expressions serve all fields: written out for
     each field they make a method too long for the JVM to compile.
     """
-    parsed = F.from_json(value.cast("string"), T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
-    by_kind = F.transform(F.array(parsed), lambda fields: F.when(
+    by_kind = F.transform(F.array(parsed_message(value)), lambda fields: F.when(
         fields.isNotNull(), F.struct(*[_values(fields, kind).alias(kind) for kind in _KINDS])))
     return by_kind[0]
 

@@ -39,3 +39,13 @@ def test_unfinished_rebuild_is_taken_up_again_and_a_run_without_messages_does_no
     monkeypatch.setattr(incremental, "rebuild_dates", lambda *args: 1 / 0)
     run()
     assert sorted(map(str, incremental.current_reports(spark, target).collect())) == sorted(map(str, before)) and before
+
+
+def test_touched_dates_read_only_the_date_of_a_message(spark, monkeypatch):
+    # Made-up messages: a date, the same date again, one that is no date, none at all, and broken text.
+    texts = ['{"FL_DATE": "3/5/2025 12:00:00 AM"}', '{"FL_DATE": "3/5/2025 12:00:00 AM", "YEAR": 1}', '{"FL_DATE": "soon"}', '{"FL_DATE": NaN}', "{broken"]
+    batch = spark.createDataFrame([(text.encode(),) for text in texts], "msg_value binary")
+    monkeypatch.setattr(messages, "flight_columns", lambda fields: 1 / 0)
+    found = incremental.touched_dates(batch)
+    assert len(found) == 2 and set(map(str, found)) == {"2025-03-05", "None"}
+    assert incremental.touched_dates(batch.where("msg_value = CAST('{broken' AS BINARY)")) == []
