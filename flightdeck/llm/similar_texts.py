@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flightdeck.llm.components import connected_components
-from flightdeck.llm.tables import read_table, written
+from flightdeck.llm.tables import read_table, small_batches, written
 from flightdeck.llm.words import mixed, shingle_sets, word_prints
 
 SHINGLE_WORDS = 5
@@ -138,7 +138,8 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, si
     possible = differing_bits("sketch_a", "sketch_b") * (100 + similarity) <= (F.col("n_a") + F.col("n_b")) * (100 - similarity)
     pairs = written(alike.where(possible).select("a", "b", "n_a", "n_b"), "candidates")
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate-ids")
-    whole = written(texts.join(wanted, "doc_id").mapInArrow(ngrams, "doc_id long, ngrams array<long>"), "ngram-sets")
+    with small_batches(texts.sparkSession):
+        whole = written(texts.join(wanted, "doc_id").mapInArrow(ngrams, "doc_id long, ngrams array<long>"), "ngram-sets")
     for side in "ab":
         pairs = pairs.join(whole.toDF(side, f"ngrams_{side}"), side)
     common = pairs.withColumn("common", F.size(F.array_intersect("ngrams_a", "ngrams_b")))
@@ -155,7 +156,8 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, similarity: int
     are expected to be unique; rows that share one are grouped as one document.
     """
     texts = docs.select("doc_id", "text")
-    sets = written(ngram_sets(texts, words, similarity), "prefixes")
+    with small_batches(docs.sparkSession):
+        sets = written(ngram_sets(texts, words, similarity), "prefixes")
     same = ["n", "print_a", "print_b"]
     first = sets.where("n > 0").groupBy(same).agg(F.min(F.struct("doc_id", "prefix")).alias("first"))
     places = first.select("n", "first.doc_id", F.posexplode("first.prefix").alias("place", "ngram"))
