@@ -12,6 +12,8 @@ import hashlib
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+@contextmanager
+def short_scans(spark: SparkSession, megabytes: int) -> Iterator[None]:
+    """Jobs and streams that run in this block read at most so many ``megabytes`` of files in a task.
+
+    Flight records repeat much, so Spark's usual 128 MB hold millions of them.  A
+    task decodes or sorts these for many minutes, while other cores have nothing
+    left to do.  Opening a file counts as 4 MB, so with 4 each file has its own task.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, f"{megabytes}m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

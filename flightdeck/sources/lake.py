@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from flightdeck.functions.dates import with_date_parts
 from flightdeck.schema import FLIGHT_COLUMNS
+from flightdeck.session import short_scans
 from flightdeck.sources.compaction import read_lake
-from flightdeck.sources.messages import decode_messages
+from flightdeck.sources.messages import FILE_MEGABYTES, decode_messages
 
 PARTITION_COLUMNS = ["year", "month", "day"]
 
@@ -33,12 +34,13 @@ def lake_ingest(message_stream: DataFrame, lake_path: str, checkpoint: str) -> i
     micro-batches that wrote rows.
     """
     by_date = lake_rows(message_stream).hint("rebalance", *PARTITION_COLUMNS)
-    query = (by_date.writeStream.format("parquet")
-             .partitionBy(*PARTITION_COLUMNS)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start(lake_path))
-    query.awaitTermination()
+    with short_scans(message_stream.sparkSession, FILE_MEGABYTES):
+        query = (by_date.writeStream.format("parquet")
+                 .partitionBy(*PARTITION_COLUMNS)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start(lake_path))
+        query.awaitTermination()
     return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
 
 

@@ -114,6 +114,8 @@ def encode_messages(flights: DataFrame) -> DataFrame:
 
 # One task sorts and writes the messages of a file.
 MESSAGES_PER_FILE = 100_000
+# Read in a task that decodes messages: so little that each file of the log has its own.
+FILE_MEGABYTES = 4
 
 
 def write_message_log(messages: DataFrame, folder: str, files: int | None = None, order: str = "msg_id",

@@ -191,3 +191,12 @@ def test_a_longer_message_log_has_more_files_and_not_longer_ones(spark, small_di
     log = spark.read.parquet(str(tmp_path / "log"))
     sizes = [r["count"] for r in log.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == table.count() and len(sizes) >= table.count() // 150 and max(sizes) <= 300
+
+
+def test_each_file_of_the_log_has_its_own_task_in_the_lake_job(spark, tiny_dir, tmp_path, monkeypatch):
+    log = _message_log(spark, tiny_dir, str(tmp_path / "log"), 32)
+    files = len(list((tmp_path / "log").glob("*.parquet")))
+    with_task = lake.lake_rows
+    monkeypatch.setattr(lake, "lake_rows", lambda rows: with_task(rows).withColumn("dest", F.spark_partition_id().cast("string")))
+    lake.lake_ingest(messages.message_stream(spark, log), str(tmp_path / "lake"), str(tmp_path / "ck"))
+    assert lake.lake_scan(spark, str(tmp_path / "lake")).select("dest").distinct().count() == files > 24
