@@ -200,3 +200,9 @@ def test_each_file_of_the_log_has_its_own_task_in_the_lake_job(spark, tiny_dir,
     monkeypatch.setattr(lake, "lake_rows", lambda rows: with_task(rows).withColumn("dest", F.spark_partition_id().cast("string")))
     lake.lake_ingest(messages.message_stream(spark, log), str(tmp_path / "lake"), str(tmp_path / "ck"))
     assert lake.lake_scan(spark, str(tmp_path / "lake")).select("dest").distinct().count() == files > 24
+
+
+def test_each_file_of_the_log_has_its_own_task_in_the_archive_job(spark, tiny_dir, tmp_path):
+    log = _message_log(spark, tiny_dir, str(tmp_path / "log"), 32)
+    archive.csv_archive(messages.message_stream(spark, log), str(tmp_path / "archive"), str(tmp_path / "ck"))
+    assert len(list((tmp_path / "archive").glob("*.csv"))) == len(list((tmp_path / "log").glob("*.parquet"))) > 24
