@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flightdeck.operators import measures
 from flightdeck.schema import DIVERSION_WIRE_ALIASES, FLIGHT_FIELDS, REDUCED_FIELDS
 from flightdeck.operators.clean import clean_flights
-from flightdeck.session import job_dir, path_exists, stable_dir
+from flightdeck.session import job_dir, path_exists, short_scans, stable_dir
 from flightdeck.sources import compaction, lake, messages, serving
 from flightdeck.sources.tables import MESSAGE_TABLE, read_flights, read_table
 
@@ -32,6 +32,9 @@ _GROUPING_IDS = {"daily_stats": 0b0111, "airline_daily_stats": 0b0011, "origin_d
 _REPORT_KEYS = {"daily_stats": [], "airline_daily_stats": ["op_unique_carrier"],
                 "origin_daily_stats": ["origin"], "dest_daily_stats": ["dest"]}
 
+# Read in a task that sorts whole flight records to find those of the same flight.
+_LAKE_MEGABYTES = 16
+
 
 def all_reports(clean: DataFrame) -> DataFrame:
     """The four daily reports in one frame, told apart by the ``_set`` grouping id."""
@@ -71,7 +74,8 @@ def refresh_reports(flights: DataFrame, target: str, staging: str) -> DataFrame:
     # folder of this run's own.  Whether anything survived cleaning is read from that result, so
     # the flights are never scanned a second time just to test for emptiness.
     run_staging = os.path.join(staging, uuid.uuid4().hex)
-    all_reports(clean_flights(flights)).write.mode("errorifexists").parquet(run_staging)
+    with short_scans(spark, _LAKE_MEGABYTES):
+        all_reports(clean_flights(flights)).write.mode("errorifexists").parquet(run_staging)
     combined = spark.read.parquet(run_staging)
     # Rows per report, from one small aggregation over the staged result.
     sizes = {r["_set"]: r["count"] for r in combined.groupBy("_set").count().collect()}

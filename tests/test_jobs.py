@@ -206,3 +206,11 @@ def test_each_file_of_the_log_has_its_own_task_in_the_archive_job(spark, tiny_di
     log = _message_log(spark, tiny_dir, str(tmp_path / "log"), 32)
     archive.csv_archive(messages.message_stream(spark, log), str(tmp_path / "archive"), str(tmp_path / "ck"))
     assert len(list((tmp_path / "archive").glob("*.csv"))) == len(list((tmp_path / "log").glob("*.parquet"))) > 24
+
+
+def test_refresh_sorts_few_files_in_a_task(spark, tiny_dir, tmp_path, monkeypatch):
+    read_flights(spark, tiny_dir).repartition(128).write.parquet(str(tmp_path / "flights"))
+    parts, clean = [], jobs.clean_flights
+    monkeypatch.setattr(jobs, "clean_flights", lambda flights: parts.append(flights.rdd.getNumPartitions()) or clean(flights))
+    jobs.refresh_reports(spark.read.parquet(str(tmp_path / "flights")), str(tmp_path / "serving"), str(tmp_path / "staging"))
+    assert parts[0] >= 128 // 4
