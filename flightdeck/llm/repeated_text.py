@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightdeck.llm.shared_windows import Group, Spans, shared_spans
-from flightdeck.llm.tables import read_table
+from flightdeck.llm.tables import read_table, small_batches, written
 
 WINDOW = 20
 
@@ -161,7 +161,9 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     collection is removed; windows are judged on the input.  Rows that share an
     id are taken for the same document.
     """
-    return cut_spans(docs, repeated_spans(docs, window))
+    with small_batches(docs.sparkSession):
+        spans = written(repeated_spans(docs, window), "repeated-spans")
+    return cut_spans(docs, spans)
 
 
 def unrepeated_documents_report(spark: SparkSession, data_dir: str) -> DataFrame:
