@@ -3,6 +3,11 @@
 ``STAGES`` names the steps in order.  Each takes the documents that the one
 before kept and returns documents again, the last one the packed sequences.
 ``run`` applies them all, with every stage's result written to shared storage.
+
+Python gets few whole texts at a time: workers keep the room that a long batch once
+took, and an executor would lack it in every stage that follows.  A stage that is
+called on its own may leave that setting to the session, as its result is computed
+later; ``run`` restores it.
 """
 
 from __future__ import annotations
@@ -17,7 +22,7 @@ from flightdeck.llm.mixing import mixed_copies
 from flightdeck.llm.packing import pack_tokens
 from flightdeck.llm.repeated_text import remove_repeated
 from flightdeck.llm.similar_texts import similar_groups
-from flightdeck.llm.tables import read_table, written
+from flightdeck.llm.tables import keep_batches_small, read_table, small_batches, written
 
 LEAST_LANGUAGE_SCORE = 0.5
 REPEATED_WORDS = 50
@@ -25,6 +30,7 @@ REPEATED_WORDS = 50
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; fill in missing labels."""
+    keep_batches_small(spark)
     found = docs.withColumn("_found", language_of(F.col("text"), train(docs)))
     known = found.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.score") >= LEAST_LANGUAGE_SCORE))
     return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*docs.columns)
@@ -41,6 +47,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str
 
     Documents of which nothing is left are dropped.
     """
+    keep_batches_small(spark)
     cut = remove_repeated(docs, REPEATED_WORDS).where("_cut.n_removed < _cut.n_words OR _cut.n_words = 0")
     changed = F.col("_cut.n_removed") > 0
     texts = cut.withColumn("text", F.when(changed, F.col("_cut.kept")).otherwise(F.col("text")))
@@ -54,7 +61,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sequences of 4096 tokens: the token ids of each document and where they lie."""
-    return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    with small_batches(spark):
+        return pack_tokens(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
 STAGES = [
@@ -68,6 +76,7 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with small_batches(spark):
+        for name, stage in STAGES[:-1]:
+            docs = written(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return STAGES[-1][1](spark, docs, data_dir)
